@@ -31,12 +31,15 @@ class PairPrep:
     ``strict_width`` is the bar width of the strict table; ``spec`` holds the session
     hours and the width of the session table.  ``fill_limit`` counts grid slots and
     ``fill_scope`` is ``"grid"`` (fill across days) or ``"session"`` (restart each day).
+    ``bars`` may hold bars of width ``strict_width`` built earlier (for example read back
+    from a persisted table); day spans then come from the bars, which is exact for widths
+    that divide a day.
     """
 
     def __init__(self, raw: DataFrame, pairs: DataFrame, *, spec: SessionSpec = SessionSpec(),
                  strict_width: str = "1min", fill_limit: int = FILL_LIMIT,
                  fill_scope: str = "grid", accuracy: int | None = None,
-                 info: FeedInfo | None = None, clean: DataFrame | None = None):
+                 info: FeedInfo | None = None, bars: DataFrame | None = None):
         self.raw = raw
         self.pairs = pairs
         self.spec = spec
@@ -45,7 +48,7 @@ class PairPrep:
         self.fill_scope = fill_scope
         self.accuracy = accuracy
         self._info = info
-        self._clean = clean
+        self._bars = bars
         self.spark = raw.sparkSession
 
     @cached_property
@@ -70,12 +73,12 @@ class PairPrep:
 
     @cached_property
     def clean(self) -> DataFrame:
-        if self._clean is not None:
-            return self._clean
         return clean_ticks(self.raw, self.info, accuracy=self.accuracy)
 
     @cached_property
     def strict_bars(self) -> DataFrame:
+        if self._bars is not None:
+            return self._bars
         return ohlc_bars(self.clean, self.strict_width, "epoch")
 
     @cached_property
@@ -99,9 +102,15 @@ class PairPrep:
     def holidays(self) -> DataFrame:
         return feed_holidays(self.spark, self.info.first_year, self.info.last_year)
 
+    @cached_property
+    def spans(self) -> DataFrame:
+        if self._bars is not None:
+            return tick_spans(self._bars.withColumnRenamed("bar_ms", "time_msc"))
+        return tick_spans(self.clean)
+
     @cached_property
     def covered(self) -> DataFrame:
-        return covered_days(tick_spans(self.clean), self.legs, self.info.symbols)
+        return covered_days(self.spans, self.legs, self.info.symbols)
 
     @cached_property
     def grid_days(self) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tickprep.functions.time import utc_timestamp
 
-ZERO = F.lit(0).cast("long")
+def zero():
+    return F.lit(0).cast("long")
 
 
 def pearson(x: str, y: str):
@@ -37,13 +38,13 @@ def compare_keys(pair_ids: DataFrame, strict_keys: DataFrame, session_keys: Data
     t = session_keys.groupBy("pair_id", "minute_ms").agg(F.count("*").alias("t"))
     both = s.join(t, ["pair_id", "minute_ms"], "full")
     per_pair = both.groupBy("pair_id").agg(
-        F.coalesce(F.sum("s"), ZERO).alias("strict_rows"),
-        F.coalesce(F.sum("t"), ZERO).alias("session_rows"),
+        F.coalesce(F.sum("s"), zero()).alias("strict_rows"),
+        F.coalesce(F.sum("t"), zero()).alias("session_rows"),
         F.count_if(F.col("s").isNotNull() & F.col("t").isNull()).alias("lost"),
         F.count_if(F.col("t").isNotNull() & F.col("s").isNull()).alias("added"),
-        F.coalesce(F.sum(F.col("s") - 1), ZERO).alias("duplicates"))
+        F.coalesce(F.sum(F.col("s") - 1), zero()).alias("duplicates"))
     out = pair_ids.join(per_pair, "pair_id", "left")
-    return out.select("pair_id", *[F.coalesce(F.col(c), ZERO).alias(c) for c in
+    return out.select("pair_id", *[F.coalesce(F.col(c), zero()).alias(c) for c in
                                    ["strict_rows", "session_rows", "lost", "added", "duplicates"]])
 
 
@@ -94,7 +95,7 @@ def correlations(pair_ids: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
     names = F.array(*[F.lit(n) for n in tables])
     grid = pair_ids.select("pair_id", F.explode(names).alias("table_name"))
     return (grid.join(stats, ["pair_id", "table_name"], "left")
-            .select("pair_id", "table_name", F.coalesce("rows", ZERO).alias("rows"), "correlation"))
+            .select("pair_id", "table_name", F.coalesce("rows", zero()).alias("rows"), "correlation"))
 
 
 def fidelity(pairs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -119,8 +120,8 @@ def fidelity(pairs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     names = F.array(*[F.lit(n) for n in tables])
     rows = legs.select("pair_id", "leg", "symbol", F.explode(names).alias("table_name"))
     joined = rows.join(stats, ["pair_id", "table_name"], "left")
-    total = F.coalesce("total_bars", ZERO)
-    real = F.coalesce(F.when(F.col("leg") == 0, F.col("real0")).otherwise(F.col("real1")), ZERO)
+    total = F.coalesce("total_bars", zero())
+    real = F.coalesce(F.when(F.col("leg") == 0, F.col("real0")).otherwise(F.col("real1")), zero())
     return joined.select("pair_id", "table_name", F.col("leg").cast("int").alias("leg"), "symbol",
                          total.alias("total_bars"), real.alias("real_bars"),
                          F.try_divide(real * 100.0, total).alias("fidelity_pct"))
@@ -140,9 +141,9 @@ def readiness(pair_ids: DataFrame, strict_keys: DataFrame, session: DataFrame) -
         F.count_if("leg0_real").alias("real0"),
         F.count_if("leg1_real").alias("real1"),
         pearson("leg0_close", "leg1_close").alias("correlation"))
-    session_rows = F.coalesce("session_rows", ZERO)
+    session_rows = F.coalesce("session_rows", zero())
     return (pair_ids.join(strict_rows, "pair_id", "left").join(stats, "pair_id", "left")
-            .select("pair_id", F.coalesce("strict_rows", ZERO).alias("strict_rows"),
+            .select("pair_id", F.coalesce("strict_rows", zero()).alias("strict_rows"),
                     session_rows.alias("session_rows"),
                     F.try_divide(F.col("real0") * 100.0, session_rows).alias("leg0_fidelity_pct"),
                     F.try_divide(F.col("real1") * 100.0, session_rows).alias("leg1_fidelity_pct"),

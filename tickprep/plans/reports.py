@@ -36,8 +36,8 @@ def duplicate_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("rows"),
         (F.count("*") - F.count_distinct("minute_ms")).alias("duplicates"))
     return (prep.pair_ids().join(per_pair, "pair_id", "left")
-            .select("pair_id", F.coalesce("rows", R.ZERO).alias("rows"),
-                    F.coalesce("duplicates", R.ZERO).alias("duplicates")))
+            .select("pair_id", F.coalesce("rows", R.zero()).alias("rows"),
+                    F.coalesce("duplicates", R.zero()).alias("duplicates")))
 
 
 def lost_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

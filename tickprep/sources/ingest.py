@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickprep.operators.joins import bounded_broadcast
-from tickprep.operators.requests import missing_days, validate_requests
+from tickprep.operators.requests import requested_days, stored_catalog, validate_requests
 from tickprep.schema import STORED_DAYS
 from tickprep.session import work_dir
 from tickprep.sources.store import read_store, store_rows, write_store
@@ -36,16 +36,28 @@ def store_catalog(spark: SparkSession, store: str) -> DataFrame:
 def ingest_ticks(raw: DataFrame, requests: DataFrame, stored_days: DataFrame, store: str) -> DataFrame:
     """Load the missing requested symbol-days of ``raw`` into ``store``.
 
-    Returns the rows written (read back from the store), one per feed row of a loaded
-    symbol-day, repeats kept.  Days without feed rows write nothing and stay missing.
+    Invalid requests are written to the store's quarantine folder.  Returns the rows
+    written (read back from the store), one per feed row of a loaded symbol-day, repeats
+    kept.  Days without feed rows write nothing and stay missing.
     """
-    spark = raw.sparkSession
-    work_dir(spark)
     checked = validate_requests(requests)
     checked.where(~F.col("valid")).write.mode("overwrite").parquet(f"{store}/{QUARANTINE}")
+    wanted = requested_days(checked).select("symbol", "day")
+    return load_days(raw, wanted, stored_days, store)
+
+
+def load_days(raw: DataFrame, wanted: DataFrame, stored_days: DataFrame, store: str) -> DataFrame:
+    """Write the feed rows of the wanted ``(symbol, day)`` not yet stored, and record them.
+
+    ``stored_days`` is the catalog of days held elsewhere in the store; the store's own
+    catalog is added to it, so a rerun skips what an earlier run committed.
+    """
+    spark = raw.sparkSession
+    work_dir(spark)
     known = stored_days.select(*STORED_DAYS.fieldNames()).unionByName(store_catalog(spark, store))
     # Fixed before anything is written: the catalog changes at the end of this run.
-    todo = missing_days(checked, known).checkpoint(eager=True)
+    todo = (wanted.distinct().join(stored_catalog(known), ["symbol", "day"], "left_anti")
+            .checkpoint(eager=True))
     todo_rows = todo.count()
     rows = store_rows(raw).join(bounded_broadcast(todo, todo_rows), ["symbol", "day"], "left_semi")
     write_store(rows, store)
