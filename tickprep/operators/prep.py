@@ -33,13 +33,15 @@ class PairPrep:
     ``fill_scope`` is ``"grid"`` (fill across days) or ``"session"`` (restart each day).
     ``bars`` may hold bars of width ``strict_width`` built earlier (for example read back
     from a persisted table); day spans then come from the bars, which is exact for widths
-    that divide a day.
+    that divide a day, unless ``spans`` (``symbol, first_day, last_day``) is given.
+    ``raw`` may then be None, with ``info`` given.
     """
 
     def __init__(self, raw: DataFrame, pairs: DataFrame, *, spec: SessionSpec = SessionSpec(),
                  strict_width: str = "1min", fill_limit: int = FILL_LIMIT,
                  fill_scope: str = "grid", accuracy: int | None = None,
-                 info: FeedInfo | None = None, bars: DataFrame | None = None):
+                 info: FeedInfo | None = None, bars: DataFrame | None = None,
+                 spans: DataFrame | None = None):
         self.raw = raw
         self.pairs = pairs
         self.spec = spec
@@ -49,7 +51,8 @@ class PairPrep:
         self.accuracy = accuracy
         self._info = info
         self._bars = bars
-        self.spark = raw.sparkSession
+        self._spans = spans
+        self.spark = pairs.sparkSession
 
     @cached_property
     def info(self) -> FeedInfo:
@@ -104,6 +107,8 @@ class PairPrep:
 
     @cached_property
     def spans(self) -> DataFrame:
+        if self._spans is not None:
+            return self._spans
         if self._bars is not None:
             return tick_spans(self._bars.withColumnRenamed("bar_ms", "time_msc"))
         return tick_spans(self.clean)
