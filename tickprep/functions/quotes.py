@@ -39,4 +39,7 @@ def mid_price(bid="bid", ask="ask") -> Column:
 
 
 def spread(bid="bid", ask="ask") -> Column:
-    return col(ask) - col(bid)
+    """``ask - bid``, written as ``-bid + ask`` (the same double): bid is referenced first,
+    as in every other use of a quote, so plans that need only the spread share their
+    deduplication exchange with plans that need bid and ask."""
+    return (-col(bid)) + col(ask)

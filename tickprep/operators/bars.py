@@ -55,6 +55,26 @@ def ohlc_bars(clean: DataFrame, width="1min", origin: str = "epoch",
                  F.max("spread").alias("spread")))
 
 
+def rollup_bars(bars: DataFrame, width, offset: int = 0) -> DataFrame:
+    """Coarser bars from finer ones, without going back to the ticks.
+
+    Exact when the finer width divides ``width`` and ``offset``: open is the first bar's
+    open, close the last bar's close, high and low the extremes, bid and ask the last
+    bar's, spread the widest.
+    """
+    w = width_ms(width)
+    return (bars.withColumn("bucket", bucket_start("bar_ms", w, offset))
+            .groupBy("symbol", "bucket")
+            .agg(F.min_by("open", "bar_ms").alias("open"),
+                 F.max("high").alias("high"),
+                 F.min("low").alias("low"),
+                 F.max_by("close", "bar_ms").alias("close"),
+                 F.max_by("bid", "bar_ms").alias("bid"),
+                 F.max_by("ask", "bar_ms").alias("ask"),
+                 F.max("spread").alias("spread"))
+            .withColumnRenamed("bucket", "bar_ms"))
+
+
 def bars_with_datetime(bars: DataFrame) -> DataFrame:
     return bars.select("symbol", utc_timestamp("bar_ms").alias("datetime_utc"), *BAR_FIELDS)
 

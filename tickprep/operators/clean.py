@@ -52,9 +52,12 @@ def keep_last(raw: DataFrame) -> DataFrame:
 
     A hash aggregate on ``(symbol, time_msc)`` with map-side partial aggregation; no sort
     and no window, so a hot symbol spreads over every reducer.  Rows equal in ``seq`` are
-    copies, so the scalar ``max_by`` calls all pick the same row.
+    copies, so the scalar ``max_by`` calls all pick the same row.  The key columns are
+    required explicitly, so that every plan reading the deduplicated ticks scans the feed
+    with the same filters and can share one shuffle.
     """
-    return (raw.where(is_valid_quote())
+    keyed = F.col("symbol").isNotNull() & F.col("time_msc").isNotNull()
+    return (raw.where(keyed & is_valid_quote())
             .groupBy("symbol", "time_msc")
             .agg(F.max_by("bid", "seq").alias("bid"),
                  F.max_by("ask", "seq").alias("ask"),
@@ -67,7 +70,7 @@ def with_spread(ticks: DataFrame) -> DataFrame:
 
 def spread_thresholds(deduped: DataFrame, quantile: float = SPIKE_QUANTILE,
                       multiplier: float = SPIKE_MULTIPLIER,
-                      accuracy: int | None = None) -> DataFrame:
+                      accuracy: int | None = None, with_seq: bool = False) -> DataFrame:
     """Per symbol: ``ticks``, ``p99_spread`` and ``threshold = multiplier * p99_spread``.
 
     Exact by default: spreads are first counted per ``(symbol, spread)`` - a shuffle on a
@@ -75,10 +78,15 @@ def spread_thresholds(deduped: DataFrame, quantile: float = SPIKE_QUANTILE,
     over the distinct spreads of each symbol, weighted by their counts.  With
     ``accuracy`` the percentile is ``percentile_approx``, whose partial sketches have a
     fixed size however long the history is.
+
+    ``with_seq`` makes the count read ``seq`` (which is never NULL), so that this branch
+    needs the same deduplicated columns as a consumer that keeps ``seq``; both branches
+    then share one deduplication shuffle.
     """
-    spreads = deduped.select("symbol", spread().alias("spread"))
+    spreads = deduped.select("symbol", spread().alias("spread"), "seq")
     if accuracy is None:
-        counted = spreads.groupBy("symbol", "spread").agg(F.count("*").alias("n"))
+        counted_col = F.count("seq") if with_seq else F.count("*")
+        counted = spreads.groupBy("symbol", "spread").agg(counted_col.alias("n"))
         per_symbol = counted.groupBy("symbol").agg(
             F.sum("n").cast("long").alias("ticks"),
             F.percentile("spread", quantile, F.col("n")).alias("p99_spread"))
@@ -104,12 +112,18 @@ def drop_spread_outliers(ticks: DataFrame, thresholds: DataFrame,
 
 def clean_ticks(raw: DataFrame, info: FeedInfo | None = None,
                 quantile: float = SPIKE_QUANTILE, multiplier: float = SPIKE_MULTIPLIER,
-                accuracy: int | None = None) -> DataFrame:
-    """Validated, deduplicated, spike-free ticks: ``symbol, time_msc, bid, ask, spread, seq``."""
+                accuracy: int | None = None, with_seq: bool = True) -> DataFrame:
+    """Validated, deduplicated, spike-free ticks: ``symbol, time_msc, bid, ask, spread``
+    and, with ``with_seq``, ``seq``.
+
+    Leave ``seq`` out when no consumer needs it (bars, spans): the deduplication shuffle
+    is then shared with the threshold branch.
+    """
     info = info or feed_info(raw)
     deduped = with_spread(keep_last(raw))
-    thresholds = spread_thresholds(deduped, quantile, multiplier, accuracy)
-    return drop_spread_outliers(deduped, thresholds, info.symbols)
+    thresholds = spread_thresholds(deduped, quantile, multiplier, accuracy, with_seq)
+    clean = drop_spread_outliers(deduped, thresholds, info.symbols)
+    return clean if with_seq else clean.drop("seq")
 
 
 def with_datetime(ticks: DataFrame, columns: list[str]) -> DataFrame:

@@ -13,8 +13,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickprep.functions.time import MS_PER_DAY
-from tickprep.operators.bars import ohlc_bars
+from tickprep.functions.time import MS_PER_DAY, width_ms
+from tickprep.operators.bars import ohlc_bars, rollup_bars
 from tickprep.operators.clean import clean_ticks
 from tickprep.operators.fill import (FILL_LIMIT, forward_fill, locate_slots, place_on_grid)
 from tickprep.operators.pairs import align_bars, both_legs, pair_legs, side_by_side, tag_legs
@@ -35,13 +35,19 @@ class PairPrep:
     from a persisted table); day spans then come from the bars, which is exact for widths
     that divide a day, unless ``spans`` (``symbol, first_day, last_day``) is given.
     ``raw`` may then be None, with ``info`` given.
+
+    With ``persist_dir`` the base bars (width ``strict_width``) are written there once and
+    read back, so every later branch - spans, strict table, grid - reads bars instead of
+    recomputing them from ticks, and the lineage stops at the bar table.  Session bars of
+    a coarser width are rolled up from the base bars whenever the base width divides both
+    the session width and its anchor.
     """
 
     def __init__(self, raw: DataFrame, pairs: DataFrame, *, spec: SessionSpec = SessionSpec(),
                  strict_width: str = "1min", fill_limit: int = FILL_LIMIT,
                  fill_scope: str = "grid", accuracy: int | None = None,
                  info: FeedInfo | None = None, bars: DataFrame | None = None,
-                 spans: DataFrame | None = None):
+                 spans: DataFrame | None = None, persist_dir: str | None = None):
         self.raw = raw
         self.pairs = pairs
         self.spec = spec
@@ -52,6 +58,7 @@ class PairPrep:
         self._info = info
         self._bars = bars
         self._spans = spans
+        self.persist_dir = persist_dir
         self.spark = pairs.sparkSession
 
     @cached_property
@@ -76,19 +83,27 @@ class PairPrep:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return clean_ticks(self.raw, self.info, accuracy=self.accuracy)
+        return clean_ticks(self.raw, self.info, accuracy=self.accuracy, with_seq=False)
 
     @cached_property
     def strict_bars(self) -> DataFrame:
         if self._bars is not None:
             return self._bars
-        return ohlc_bars(self.clean, self.strict_width, "epoch")
+        bars = ohlc_bars(self.clean, self.strict_width, "epoch")
+        if self.persist_dir is None:
+            return bars
+        path = f"{self.persist_dir}/bars_{width_ms(self.strict_width)}ms"
+        bars.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     @cached_property
     def session_bars(self) -> DataFrame:
-        w = self.spec.width_ms
-        if self.spec.width == self.strict_width and self.spec.bucket_offset == 0 and MS_PER_DAY % w == 0:
+        w, base = self.spec.width_ms, width_ms(self.strict_width)
+        offset = self.spec.bucket_offset
+        if w == base and offset == 0 and MS_PER_DAY % w == 0:
             return self.strict_bars
+        if w % base == 0 and offset % base == 0 and MS_PER_DAY % base == 0:
+            return rollup_bars(self.strict_bars, w, offset)
         return ohlc_bars(self.clean, self.spec.width, "session", self.spec.open)
 
     @cached_property
@@ -109,8 +124,8 @@ class PairPrep:
     def spans(self) -> DataFrame:
         if self._spans is not None:
             return self._spans
-        if self._bars is not None:
-            return tick_spans(self._bars.withColumnRenamed("bar_ms", "time_msc"))
+        if self._bars is not None or (self.persist_dir and MS_PER_DAY % width_ms(self.strict_width) == 0):
+            return tick_spans(self.strict_bars.withColumnRenamed("bar_ms", "time_msc"))
         return tick_spans(self.clean)
 
     @cached_property

@@ -14,7 +14,7 @@ from tickprep.plans.common import load
 def _clean(spark: SparkSession, data_dir: str):
     raw = load(spark, data_dir, "ticks")
     info = feed_info(raw)
-    return clean_ticks(raw, info), info
+    return clean_ticks(raw, info, with_seq=False), info
 
 
 def ohlc_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def sync_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_session_5min(spark: SparkSession, data_dir: str) -> DataFrame:
-    prep = pair_prep(spark, data_dir, spec=SessionSpec(width="5min"), strict_width="5min")
+    prep = pair_prep(spark, data_dir, spec=SessionSpec(width="5min"))
     return session_rows_with_datetime(prep.session)
 
 

@@ -73,7 +73,7 @@ def run_preparation(raw: DataFrame, pairs: DataFrame, stored_days: DataFrame, ou
 
     # 2-3. Load as stored, clean once and persist the bars.
     loaded = as_stored(raw.join(leg_symbols, "symbol", "left_semi"), stored_days, stored_days.count())
-    bars = ohlc_bars(clean_ticks(loaded, info), "1min")
+    bars = ohlc_bars(clean_ticks(loaded, info, with_seq=False), "1min")
     bars.write.mode("overwrite").parquet(f"{out}/bars")
     bars = spark.read.parquet(f"{out}/bars")
 
