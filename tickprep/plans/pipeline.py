@@ -51,6 +51,14 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
+def _persisted(df: DataFrame, path: str, ids: DataFrame, ids_bound: int) -> DataFrame:
+    """Write ``df`` partitioned by pair (replacing only the pairs written) and read back
+    the rows of the pairs in ``ids``; pairs of earlier runs stay untouched."""
+    _write_by_pair(df, path)
+    back = df.sparkSession.read.schema(df.schema).parquet(path)
+    return back.join(bounded_broadcast(ids, ids_bound), "pair_id", "left_semi")
+
+
 def _write_by_pair(df: DataFrame, path: str) -> None:
     (df.repartition("pair_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("pair_id").parquet(path))
@@ -82,17 +90,20 @@ def run_preparation(raw: DataFrame, pairs: DataFrame, stored_days: DataFrame, ou
     todo = pairs.join(done, "pair_id", "left_anti").checkpoint(eager=True)
     prep = PairPrep(loaded, todo, info=info, bars=bars)
     ids = prep.pair_ids()
-    strict = pair_bars_with_datetime(prep.strict)
-    session = session_rows_with_datetime(prep.session)
-    export.write_pair_csv(strict, ids, f"{out}/strict_csv")
-    export.write_pair_csv(session, ids, f"{out}/session_csv")
-    export.write_pair_parquet(session, f"{out}/session_parquet")
+    # Both tables are written once; every export and report reads them back.
     strict_flags = prep.strict.withColumn("leg0_real", F.lit(True)).withColumn("leg1_real", F.lit(True))
-    tables = {"strict": strict_flags, "session": with_fill_flags(prep.session)}
+    strict = _persisted(strict_flags, f"{out}/_work/strict", ids, prep.pair_count)
+    session = _persisted(with_fill_flags(prep.session), f"{out}/_work/session", ids, prep.pair_count)
+    export.write_pair_csv(pair_bars_with_datetime(strict), ids, f"{out}/strict_csv")
+    session_rows = session_rows_with_datetime(session)
+    export.write_pair_csv(session_rows, ids, f"{out}/session_csv")
+    export.write_pair_parquet(session_rows, f"{out}/session_parquet")
+    tables = {"strict": strict, "session": session}
+    strict_keys = strict.select("pair_id", F.col("bar_ms").alias("minute_ms"))
+    session_keys = session.select("pair_id", F.col("slot_ms").alias("minute_ms"))
     _write_by_pair(R.fidelity(todo, tables), f"{out}/reports/fidelity")
     _write_by_pair(R.correlations(ids, tables), f"{out}/reports/correlation")
-    _write_by_pair(R.reconcile(ids, prep.strict_keys(), prep.session_keys()),
-                   f"{out}/reports/reconciliation")
+    _write_by_pair(R.reconcile(ids, strict_keys, session_keys), f"{out}/reports/reconciliation")
 
     # 5. Record the finished pairs.
     ids.select("pair_id", F.current_timestamp().alias("finished_at")).write.mode("append") \
