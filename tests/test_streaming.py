@@ -76,3 +76,28 @@ def test_minute_bar_stream_sets_late_quotes_aside(spark, tmp_dir):
     from tickprep.streaming.bars import late_counts
 
     assert late_counts(spark, f"{tmp_dir}/out/late").collect()[0]["late_rows"] == 1
+
+
+def test_streamed_session_table_matches_batch_from_the_same_bars(spark, sf0001, tmp_dir):
+    """The streamed table equals the batch session table built from the streamed bars
+    (no spike filter), on every minute the final watermark has closed."""
+    import os
+
+    from tickprep.functions.time import epoch_ms
+    from tickprep.operators.fill import session_rows_with_datetime
+    from tickprep.operators.prep import PairPrep
+    from tickprep.operators.profile import feed_info
+
+    landing = f"{tmp_dir}/landing"
+    os.makedirs(landing)
+    raw = land_in_two_parts(spark, sf0001, f"{tmp_dir}/parts")
+    move_part(f"{tmp_dir}/parts", "part1", landing)
+    pairs = read_table(spark, sf0001, "pairs")
+    out = f"{tmp_dir}/out"
+    streams.session_table_stream(spark, landing, pairs, out).count()
+    move_part(f"{tmp_dir}/parts", "part2", landing)
+    got = streams.session_table_stream(spark, landing, pairs, out)
+    bars = (spark.read.parquet(f"{out}/bars").withColumn("bar_ms", epoch_ms("datetime_utc"))
+            .drop("datetime_utc"))
+    want = session_rows_with_datetime(PairPrep(None, pairs, info=feed_info(raw), bars=bars).session)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
