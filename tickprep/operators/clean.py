@@ -11,7 +11,7 @@ only on output, so keys stay plain longs in every shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickprep.functions.quotes import (has_both_sides, is_valid_quote, nan_as_null,
@@ -75,7 +75,8 @@ def spread_thresholds(deduped: DataFrame, quantile: float = SPIKE_QUANTILE,
 
     Exact by default: spreads are first counted per ``(symbol, spread)`` - a shuffle on a
     well-spread key with map-side combining - and the interpolated percentile then runs
-    over the distinct spreads of each symbol, weighted by their counts.  With
+    over the distinct spreads of each symbol, weighted by their counts (see
+    ``weighted_percentile``).  With
     ``accuracy`` the percentile is ``percentile_approx``, whose partial sketches have a
     fixed size however long the history is.
 
@@ -87,9 +88,8 @@ def spread_thresholds(deduped: DataFrame, quantile: float = SPIKE_QUANTILE,
     if accuracy is None:
         counted_col = F.count("seq") if with_seq else F.count("*")
         counted = spreads.groupBy("symbol", "spread").agg(counted_col.alias("n"))
-        per_symbol = counted.groupBy("symbol").agg(
-            F.sum("n").cast("long").alias("ticks"),
-            F.percentile("spread", quantile, F.col("n")).alias("p99_spread"))
+        per_symbol = weighted_percentile(counted, "spread", "n", quantile).select(
+            "symbol", F.col("total").alias("ticks"), F.col("value").alias("p99_spread"))
     else:
         per_symbol = spreads.groupBy("symbol").agg(
             F.count("*").alias("ticks"),
@@ -97,6 +97,34 @@ def spread_thresholds(deduped: DataFrame, quantile: float = SPIKE_QUANTILE,
     return per_symbol.withColumn("threshold", F.col("p99_spread") * F.lit(multiplier))
 
 
+def weighted_percentile(counted: DataFrame, value: str, weight: str, quantile: float) -> DataFrame:
+    """Exact percentile per symbol of values given with their counts: ``symbol, total, value``.
+
+    Linear interpolation between the sorted values at zero-based positions
+    ``floor(q (n - 1))`` and the next, as ``percentile`` computes it.  Running counts come
+    from a window sorted by value, which streams and spills, so a symbol with many distinct
+    values never needs them all in memory at once; only the one or two rows holding the
+    two positions reach the final aggregate.
+    """
+    by_symbol = Window.partitionBy("symbol")
+    running = by_symbol.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (counted.withColumn("upto", F.sum(weight).over(running))
+              .withColumn("total", F.sum(weight).over(by_symbol)))
+    pos = (F.col("total") - 1) * F.lit(quantile)
+    lo, hi = F.floor(pos), F.ceil(pos)
+    holds = lambda rank: (F.col("upto") - F.col(weight) <= rank) & (rank < F.col("upto"))
+    picked = (ranked.withColumn("pos", pos)
+              .where(holds(lo) | holds(hi))
+              .groupBy("symbol", "total", "pos")
+              .agg(F.max(F.when(holds(F.floor("pos")), F.col(value))).alias("lo_value"),
+                   F.max(F.when(holds(F.ceil("pos")), F.col(value))).alias("hi_value")))
+    lo, hi = F.floor("pos"), F.ceil("pos")
+    mixed = (hi - F.col("pos")) * F.col("lo_value") + (F.col("pos") - lo) * F.col("hi_value")
+    exact = (lo == hi) | (F.col("lo_value") == F.col("hi_value"))
+    return picked.select("symbol", F.col("total").cast("long").alias("total"),
+                         F.when(exact, F.col("lo_value")).otherwise(mixed).alias("value"))
+
+
 def drop_spread_outliers(ticks: DataFrame, thresholds: DataFrame,
                          symbols_bound: int | None) -> DataFrame:
     """Keep ticks whose spread is strictly below their symbol's threshold.

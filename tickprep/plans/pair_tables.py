@@ -1,5 +1,9 @@
 """Jobs building per-pair tables: alignment, the strict table, the session grid and the
-session table with its fill."""
+session table with its fill.
+
+Jobs that read the bars in one place only build them inline; the others write them once
+(``persist_dir``) so that their several branches share one computation.
+"""
 
 from __future__ import annotations
 
@@ -21,20 +25,20 @@ def market_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def align_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pair_bars_with_datetime(pair_prep(spark, data_dir).aligned)
+    return pair_bars_with_datetime(pair_prep(spark, data_dir, persist_dir=None).aligned)
 
 
 def sync_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pair_bars_with_datetime(pair_prep(spark, data_dir).strict)
+    return pair_bars_with_datetime(pair_prep(spark, data_dir, persist_dir=None).strict)
 
 
 def sync_strict_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pair_bars_with_datetime(pair_prep(spark, data_dir, strict_width="1s").strict)
+    return pair_bars_with_datetime(pair_prep(spark, data_dir, strict_width="1s", persist_dir=None).strict)
 
 
 def daily_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair and UTC day: minutes with a bar of each leg and of both."""
-    aligned = pair_prep(spark, data_dir).aligned
+    aligned = pair_prep(spark, data_dir, persist_dir=None).aligned
     has0, has1 = F.col("leg0_close").isNotNull(), F.col("leg1_close").isNotNull()
     return (aligned.withColumn("day", F.date_from_unix_date(unix_day("bar_ms")))
             .groupBy("pair_id", "day")
@@ -44,15 +48,15 @@ def daily_pair_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def covered_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pair_prep(spark, data_dir).covered.select("pair_id", "day")
+    return pair_prep(spark, data_dir, persist_dir=None).covered.select("pair_id", "day")
 
 
 def trading_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pair_prep(spark, data_dir).grid_days.select("pair_id", "day")
+    return pair_prep(spark, data_dir, persist_dir=None).grid_days.select("pair_id", "day")
 
 
 def session_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    return grid_with_datetime(pair_prep(spark, data_dir).grid)
+    return grid_with_datetime(pair_prep(spark, data_dir, persist_dir=None).grid)
 
 
 def reindex_to_grid(spark: SparkSession, data_dir: str) -> DataFrame:
