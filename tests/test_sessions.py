@@ -137,3 +137,11 @@ def test_offer_fill_matches_row_counting_fill(spark, sf0001, scope):
             if r[f"leg{leg}_close"] is not None:
                 got.add((r["pair_id"], leg, r["slot"]))
     assert got == expected
+
+
+def test_session_hours_do_not_shift_in_summer(spark):
+    rows = []
+    for day in ("2024-01-10", "2024-07-10"):
+        rows += bar_ticks("A", [f"{day} 16:31"], len(rows)) + bar_ticks("B", [f"{day} 16:31"], len(rows) + 50)
+    prep = PairPrep(ticks_df(spark, rows), pairs_df(spark, [(1, "A", "B")]), fill_limit=0)
+    assert session_minutes(prep) == [ms("2024-01-10 16:31"), ms("2024-07-10 16:31")]

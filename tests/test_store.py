@@ -98,3 +98,12 @@ def test_incremental_load_skips_stored_days_and_reruns_cleanly(spark, tmp_dir):
     second = ingest_ticks(later, reqs, stored, path)
     assert second.count() == 0
     assert sorted(r["seq"] for r in store.read_store(spark, path).collect()) == [1, 2]
+
+
+def test_read_feeds_keeps_repeats(spark, tmp_dir):
+    from tickprep.sources.tables import read_feeds
+
+    raw = odd_symbols(spark)
+    raw.write.parquet(f"{tmp_dir}/a")
+    raw.write.parquet(f"{tmp_dir}/b")
+    assert read_feeds(spark, [f"{tmp_dir}/a", f"{tmp_dir}/b"]).count() == 2 * raw.count()
