@@ -3,14 +3,15 @@
 A leg's empty grid slot copies the leg's latest real bar at most ``limit`` grid slots
 back - the semantics of a row-counting forward fill over the reindexed grid.  Instead of
 a window ordered over each pair's whole history (one task per pair and leg), every real
-bar is offered to the ``limit`` slots after it and each slot keeps the latest offer.  The
-offers are keyed by ``(pair_id, slot)``, so the work spreads evenly however skewed the
-symbols are, and its size is bounded by the grid, not by the tick volume.
+bar is offered to the empty slots after it, at most ``limit`` of them, and each slot keeps
+the latest offer.  Only a window over one pair, leg and grid day finds where the next real
+bar is; the offers are keyed by ``(pair_id, slot)``, so the work spreads evenly however
+skewed the symbols are, and its size is bounded by the grid, not by the tick volume.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickprep.functions.time import day_start_ms, utc_date, utc_timestamp
@@ -52,9 +53,18 @@ def forward_fill(grid_bars: DataFrame, spec: SessionSpec, limit: int = FILL_LIMI
     if limit < 0:
         raise ValueError("limit must not be negative")
     n = spec.slots_per_day
-    offers = grid_bars.select("*", F.explode(F.sequence(F.lit(0), F.lit(limit))).alias("k"))
+    pos = F.pmod(F.col("slot"), F.lit(n))
+    day_rank = ((F.col("slot") - pos) / F.lit(n)).cast("long")
+    # Within a grid day a bar is only offered to the empty slots before the leg's next real
+    # bar: later slots would take that bar anyway.  The window holds one pair, leg and day
+    # (at most ``slots_per_day`` rows), so it is evenly spread and never sees a hot key.
+    same_day = Window.partitionBy("pair_id", "leg", "day_rank").orderBy("slot")
+    gap = F.lead("slot").over(same_day) - F.col("slot") - 1
+    reach = F.least(F.lit(limit), F.coalesce(gap, F.lit(limit)))
     if scope == "session":
-        offers = offers.where(F.pmod(F.col("slot"), F.lit(n)) + F.col("k") < F.lit(n))
+        reach = F.least(reach, F.lit(n - 1) - pos)
+    offers = (grid_bars.withColumn("day_rank", day_rank).withColumn("reach", reach)
+              .select("*", F.explode(F.sequence(F.lit(0), F.col("reach"))).alias("k")))
     offers = offers.select("pair_id", "leg", F.col("slot").alias("src"),
                            (F.col("slot") + F.col("k")).alias("slot"), *BAR_FIELDS)
     aggs = []
