@@ -79,6 +79,21 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS,
             .select("doc_id", "source", "size", "source_size", "target", taken.alias("copies")))
 
 
+def apply_mix(documents: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, max_repeats: int = 3) -> DataFrame:
+    """``documents`` with each row repeated as often as the mix takes it, maybe never.
+
+    Rows that repeat a doc_id within a source are all taken as often as
+    the luckiest of them.  Documents without words carry no weight and all stay.
+    """
+    copies = mix_sources(documents, weights, max_repeats).groupBy("doc_id", "source").agg(
+        F.max(F.when(F.col("size") == 0, 1).otherwise(F.col("copies"))).alias("_copies"))
+    copies = copies.where("_copies > 0").select(F.col("doc_id").alias("_doc"), F.col("source").alias("_from"), "_copies")
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").cast("string").eqNullSafe(F.col("_from"))
+    return (documents.join(copies, same)
+            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+            .select(*[F.col(f"`{c}`") for c in documents.columns]))
+
+
 def mix_report(documents: DataFrame) -> DataFrame:
     """Per document, the words that the mix takes from it, repeats counted."""
     return mix_sources(documents).select(

@@ -187,3 +187,20 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     component = F.coalesce("component", "doc_id")
     return signed.join(named, F.col("set_key") == F.col("key"), "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def drop_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` without those that nearly repeat one with a smaller doc_id.
+
+    Of rows that repeat both doc_id and text one stays; documents without words all stay,
+    and so do rows without a doc_id.  All columns are kept.
+    """
+    judged = near_duplicates(documents, size, percent)
+    dropped = judged.where("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    kept = documents.join(dropped, F.col("doc_id") == F.col("_dropped"), "left_anti")
+    repeated = judged.where("n_shingles > 0 and doc_id is not null").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    again = repeated.select(F.col("doc_id").alias("_again"))
+    return kept.join(again, F.col("doc_id") == F.col("_again"), "left_anti").union(
+        kept.join(again, F.col("doc_id") == F.col("_again"), "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -153,6 +153,20 @@ def score_toxicity(documents: DataFrame, model: StemModel) -> DataFrame:
     return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("score", DoubleType())]))
 
 
+def drop_toxic(documents: DataFrame, model: StemModel) -> DataFrame:
+    """The documents below the threshold, all columns unchanged.
+
+    The score is used inside the task only, so columns of any name pass through.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.score(batch["text"].cast(pa.string())) < THRESHOLD))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def held_out(folds: int = 4, fold: int = 2):
     """Whether a document is kept from learning, by a checksum of its doc_id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
