@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickprep.llm import main_text, mixing, near_duplicates, packing, personal_data, sharding, toxicity
+from tickprep.llm import (
+    impact_search,
+    main_text,
+    mixing,
+    near_duplicates,
+    neighbours,
+    packing,
+    personal_data,
+    pitman_yor,
+    sharding,
+    toxicity,
+)
 from tickprep.llm.tables import load
 
 
@@ -15,16 +26,31 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding."""
+    return neighbours.nearest_neighbours(load(spark, data_dir, "embeddings"))
+
+
 def pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 2048 tokens."""
     return packing.packing_manifest(load(spark, data_dir, "documents"), tokenizer_file())
 
 
+def find_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding."""
+    return impact_search.top_products(load(spark, data_dir, "embeddings"))
+
+
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.main_texts(load(spark, data_dir, "pages"))
 
 
+def score_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a language model of nine tenths of them."""
+    return pitman_yor.language_report(load(spark, data_dir, "documents"))
+
+
 def mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of all sources takes from each document."""
     return mixing.mix_report(load(spark, data_dir, "documents"))
