@@ -1,9 +1,9 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Each document's set of word shingles is reduced to the minima of 96 hash functions.  Groups
-of four minima (bands) bring similar documents together; the low four bits of all minima,
-packed into words, estimate a pair's similarity by counting equal bits; what passes is
-confirmed on the full sets.
+Each document's set of word shingles is reduced to the minima of 240 hash functions.  Groups
+of minima (bands) bring similar documents together; the low four bits of minima, packed into
+words, estimate a pair's similarity by counting equal bits; what passes is confirmed on the
+full sets.
 """
 
 from __future__ import annotations
@@ -20,16 +20,23 @@ from tickprep.llm.components import components
 from tickprep.llm.tables import written
 from tickprep.llm.words import mixed, shingle_sets
 
-BANDS, ROWS = 24, 4  # a pair at similarity 0.8 shares no band with probability 3e-6
-BITS = 4
-LANES = BANDS * ROWS * BITS // 64
-SLACK = 0.22  # estimates this far below the threshold still go on; over five standard errors
+HASHES = 240
+MISSED = 1e-4  # most that a pair right at the threshold may fail to share any band
+BITS = 4  # low bits kept of each minimum
+LANES = HASHES * BITS // 64
+SLACK = 0.1  # estimates this far below the threshold still go on; about four standard errors
 BLOCK = 256  # documents compared with one copy of the text they may repeat
 SLICE = 512  # texts hashed at once
 
 _draw = np.random.default_rng(20240229)
-_FACTORS = _draw.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _draw.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
+_FACTORS = _draw.integers(0, 1 << 32, HASHES, dtype=np.uint32) | np.uint32(1)
+_SHIFTS = _draw.integers(0, 1 << 32, HASHES, dtype=np.uint32)
+
+
+def band_rows(similarity: float) -> int:
+    """Minima per band: as many as the allowed misses permit, since longer bands bring fewer
+    dissimilar documents together."""
+    return max(r for r in range(1, 17) if r == 1 or (1 - similarity**r) ** (HASHES // r) <= MISSED)
 
 
 def _minima(ends: np.ndarray, shingles: np.ndarray) -> np.ndarray:
@@ -41,7 +48,9 @@ def _minima(ends: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def _signatures(size: int):
+def _signatures(size: int, rows: int):
+    n_bands = HASHES // rows
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), SLICE):
@@ -50,16 +59,15 @@ def _signatures(size: int):
                 counts = np.diff(ends)
                 full = np.flatnonzero(counts)
                 keys = [None] * len(part)
-                bands = np.zeros((len(part), BANDS), np.int64)
+                bands = np.zeros((len(part), n_bands), np.int64)
                 lanes = np.zeros((len(part), LANES), np.int64)
                 for i in full:
                     keys[i] = xxhash.xxh3_128_digest(shingles[ends[i] : ends[i + 1]].tobytes())
                 if len(full):
                     low = _minima(np.append(ends[:-1][full], ends[-1]), shingles)
-                    band = np.zeros((BANDS, len(full)), np.uint64)
-                    for r in range(ROWS):
-                        band = mixed(band * np.uint64(31) + low[r::ROWS].astype(np.uint64)
-                                     + np.arange(1, BANDS + 1, dtype=np.uint64)[:, None])
+                    band = np.repeat(np.arange(n_bands, dtype=np.uint64)[:, None], len(full), 1)
+                    for r in range(rows):
+                        band = mixed(band * np.uint64(31) + low[r : n_bands * rows : rows].astype(np.uint64) + np.uint64(1))
                     bands[full] = band.T.view(np.int64)
                     packed = np.zeros((LANES, len(full)), np.uint64)
                     for k, row in enumerate(low & np.uint32((1 << BITS) - 1)):
@@ -85,7 +93,7 @@ def estimate(a: Column, b: Column) -> Column:
         x = x.bitwiseOR(F.shiftrightunsigned(x, 2)).bitwiseAND(F.lit(0x1111111111111111))
         equal = equal + (F.lit(64 // BITS) - F.bit_count(x))
     chance = 1.0 / (1 << BITS)
-    return (equal / F.lit(float(BANDS * ROWS)) - chance) / (1 - chance)
+    return (equal / F.lit(float(HASHES)) - chance) / (1 - chance)
 
 
 def _confirm(size: int, percent: int):
@@ -145,7 +153,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = written(docs.mapInArrow(
-        _signatures(size), "doc_id long, n_shingles long, set_key binary, bands array<long>, lanes array<long>"),
+        _signatures(size, band_rows(percent / 100)), "doc_id long, n_shingles long, set_key binary, bands array<long>, lanes array<long>"),
         "signatures")
     sets = signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
@@ -154,16 +162,16 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     lanes = sets.select("id", "n", "lanes")
     members = sets.select("id", F.explode("bands").alias("band"))
 
-    def likely(pairs: DataFrame) -> DataFrame:
-        a, b = lanes.toDF("a_id", "a_n", "a_lanes"), lanes.toDF("b_id", "b_n", "b_lanes")
-        near = (estimate(F.col("a_lanes"), F.col("b_lanes")) >= percent / 100 - SLACK) & (
-            F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent)
-        return (pairs.distinct().join(a, F.col("a") == F.col("a_id")).join(b, F.col("b") == F.col("b_id"))
-                .where(near).select("a", "b"))
+    def near(a: str, b: str) -> Column:
+        n_a, n_b = F.col(f"{a}_n"), F.col(f"{b}_n")
+        return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (
+            estimate(F.col(f"{a}_lanes"), F.col(f"{b}_lanes")) >= percent / 100 - SLACK)
 
     first = members.groupBy(F.col("band").alias("of")).agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    pairs = written(likely(members.join(first, F.col("band") == F.col("of")).where("id > b").select(F.col("id").alias("a"), "b")),
-                    "near-pairs")
+    pairs = members.join(first, F.col("band") == F.col("of")).where("id > b").select(F.col("id").alias("a"), "b").distinct()
+    pairs = written(pairs.join(lanes.toDF("a_id", "a_n", "a_lanes"), F.col("a") == F.col("a_id"))
+                    .join(lanes.toDF("b_id", "b_n", "b_lanes"), (F.col("b") == F.col("b_id")) & near("a", "b"))
+                    .select("a", "b"), "near-pairs")
     links = _links(pairs, docs, size, percent)
     found = written(components(links), "components")
 
@@ -172,12 +180,14 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     per_band = joined.groupBy("band", "component").agg(F.count("*").alias("n"))
     mixed_bands = per_band.groupBy(F.col("band").alias("of")).agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
-    open_members = written(joined.join(mixed_bands, F.col("band") == F.col("of")).drop("of", "parts"), "open-bands")
+    open_members = written(joined.join(mixed_bands, F.col("band") == F.col("of")).drop("of", "parts")
+                           .join(lanes.toDF("a_id", "a_n", "a_lanes"), F.col("id") == F.col("a_id")).drop("a_id"), "open-bands")
     small = open_members.where("component != largest").select(
-        F.col("band").alias("of"), F.col("id").alias("small"), F.col("component").alias("small_component"))
-    across = open_members.join(small, F.col("band") == F.col("of")).where(
-        "component != small_component and (component = largest or id < small)")
-    rest = likely(across.select(F.greatest("id", "small").alias("a"), F.least("id", "small").alias("b")))
+        F.col("band").alias("of"), F.col("id").alias("small"), F.col("component").alias("small_component"),
+        F.col("a_n").alias("b_n"), F.col("a_lanes").alias("b_lanes"))
+    across = open_members.join(small, (F.col("band") == F.col("of")) & (F.col("component") != F.col("small_component")) & (
+        (F.col("component") == F.col("largest")) | (F.col("id") < F.col("small"))) & near("a", "b"))
+    rest = across.select(F.greatest("id", "small").alias("a"), F.least("id", "small").alias("b")).distinct()
     rest = written(rest.join(pairs, ["a", "b"], "left_anti"), "near-pairs")
     if not rest.isEmpty():
         found = written(components(links.union(_links(rest, docs, size, percent))), "components")
