@@ -28,6 +28,7 @@ from tickprep.llm.words import hash_words, split_words
 SWEEPS, BURN_IN = 5, 2
 DOCUMENT_STRENGTH = 1000.0  # weight of the parent in a document's restaurant
 CORPUS_STRENGTH = 1.0
+BLOCK_DOCUMENTS = 4096  # documents whose words are counted together
 BUCKET_DOCUMENTS = 4000  # documents per bucket of words
 EXACT_TABLES = 64  # customers up to which a word's tables are drawn exactly
 BASE_PRIOR = 0.1
@@ -52,7 +53,7 @@ class Totals:
 
 
 def _blocked(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turn each batch into one row of word counts per document and rows of words by bucket.
+    """Turn each block of documents into one row of word counts per document and rows of words by bucket.
 
     A row per bucket lists the block's words by hash, for how many depths each is held
     (``depths``), and by how many documents to learn from at each depth (``holders``).
@@ -61,9 +62,8 @@ def _blocked(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                         *[(n, pa.binary()) for n in ("ends", "words", "times", "keys", "depths", "holders")]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, batch in enumerate(batches):
-            if not len(batch):
-                continue
+        parts = (b.slice(at, BLOCK_DOCUMENTS) for b in batches for at in range(0, len(b), BLOCK_DOCUMENTS))
+        for number, batch in enumerate(parts):
             block = (TaskContext.get().partitionId() << 32) + number
             offsets, codes, known = split_words(batch["text"])
             hashes = np.append(hash_words(known), np.uint64(0))  # 0 stands for the end of a document
