@@ -7,7 +7,7 @@ room left finds that sequence in logarithmic time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,47 +18,71 @@ from pyspark.sql import functions as F
 END_ID = 1  # closes every document
 GROUP_DOCUMENTS = 2000
 ENCODED_AT_ONCE = 20_000
+SLICE = 1000  # documents whose ids are put together at once
 
 _TOKENS = "doc_id long, doc_tokens long, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def encode(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Offsets and token ids of all texts, for tokenizers that drop white space.
+def _joined(ends: np.ndarray, items: np.ndarray, item_ends: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Token ends and ids of rows that list ``items``, whose own ids lie between ``item_ends``."""
+    lengths = np.diff(item_ends)[items]
+    stops = np.append(0, np.cumsum(lengths))
+    place = np.arange(stops[-1]) + np.repeat(item_ends[:-1][items] - stops[:-1], lengths)
+    return stops[ends], ids[place]
 
-    Tokens then never span white space, so each distinct run of other characters is
-    encoded once per batch.
-    """
+
+def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """Per text the end of its runs of non-white characters, their codes, and the coded runs."""
     lists = pc.ascii_split_whitespace(texts)
     coded = lists.flatten().dictionary_encode()
-    runs, known = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-    ids, lengths = [], []
+    ends = lists.offsets.to_numpy().astype(np.int64)
+    return ends - ends[0], coded.indices.to_numpy(), coded.dictionary
+
+
+def encode_runs(runs: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """Ends and token ids of distinct runs.
+
+    Closing punctuation after a letter or digit is a token of its own for the tokenizer too,
+    so it is parted first: the words left are fewer, and each is encoded once.
+    """
+    parted = pc.replace_substring_regex(pc.ascii_lower(runs), r"([\pL\pN])([.,;:!?]+)$", r"\1 \2")
+    ends, parts, known = _split(parted)
+    known, ids, lengths = known.to_pylist(), [], [0]
     for at in range(0, len(known), ENCODED_AT_ONCE):
         for e in tokenizer.encode_batch_fast(known[at : at + ENCODED_AT_ONCE], add_special_tokens=False):
             own = e.ids
             ids.extend(own)
             lengths.append(len(own))
-    ids, lengths = np.array(ids, np.uint32), np.array(lengths, np.int64)
-    starts = np.cumsum(lengths) - lengths
-    ends = np.concatenate([[0], np.cumsum(lengths[runs])])
-    place = np.arange(ends[-1]) + np.repeat(starts[runs] - ends[:-1], lengths[runs])
-    offsets = lists.offsets.to_numpy().astype(np.int64)
-    return ends[offsets - offsets[0]], ids[place]
+    return _joined(ends, parts, np.cumsum(lengths), np.array(ids, np.uint32))
+
+
+def encode(texts: pa.Array, tokenizer) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Token ids of all texts, for tokenizers that ignore case and drop white space.
+
+    Tokens then never span white space, so each distinct run of other characters is encoded
+    once.  Yields, for slices of the texts, where the slice starts, ends and ids.
+    """
+    ends, runs, known = _split(texts)
+    run_ends, ids = encode_runs(known, tokenizer)
+    for at in range(0, len(texts), SLICE):
+        own = ends[at : at + SLICE + 1]
+        yield at, *_joined(own - own[0], runs[own[0] : own[-1]], run_ends, ids)
 
 
-def _tokenised(tokenizer_path: str):
+def _tokenised(tokenizer_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_path)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            offsets, ids = encode(batch["text"].fill_null(""), tokenizer)
-            raw = ids.astype("<u4").tobytes()
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array(np.diff(offsets) + 1),
-                pa.array([raw[4 * a : 4 * b] + end for a, b in zip(offsets[:-1], offsets[1:], strict=True)], pa.binary()),
-            ], ["doc_id", "doc_tokens", "ids"])
+            for at, ends, ids in encode(batch["text"].fill_null(""), tokenizer):
+                raw = ids.astype("<u4").tobytes()
+                yield pa.RecordBatch.from_arrays([
+                    batch["doc_id"].slice(at, SLICE), pa.array(np.diff(ends) + 1),
+                    pa.array([raw[4 * a : 4 * b] + end for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
+                ], ["doc_id", "doc_tokens", "ids"])
     return run
 
 
@@ -113,8 +137,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 20
     little-endian unsigned 32-bit integers.  Each document ends with id 1.  Documents longer
     than a sequence are cut into full sequences and a rest.
 
-    ``tokenizer_path`` must be readable by every executor and name a tokenizer that drops
-    white space.  Empty and NULL texts are the closing id alone; repeated rows are packed one
+    ``tokenizer_path`` must be readable by every executor and name a tokenizer that ignores
+    case and drops white space.  Empty and NULL texts are the closing id alone; repeated rows are packed one
     by one; an empty table gives an empty result.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
