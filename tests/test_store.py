@@ -66,6 +66,14 @@ def test_daily_files_round_trip(spark, tmp_dir):
     assert back.count() == raw.count()
 
 
+def test_daily_files_keep_symbols_that_urls_escape(spark, tmp_dir):
+    symbols = ["US 500", "A#B", "50%", "A+B", "%20"]
+    raw = ticks_df(spark, [tick(s, ms("2024-01-02 10:00"), 10.0, 10.5, i) for i, s in enumerate(symbols)])
+    daily_files.write_daily_files(raw, f"{tmp_dir}/daily").collect()
+    back = daily_files.read_daily_files(spark, f"{tmp_dir}/daily")
+    assert sorted(r["symbol"] for r in back.collect()) == sorted(symbols)
+
+
 def requests_df(spark, rows):
     at = dt.datetime(2024, 1, 10, tzinfo=dt.timezone.utc)
     return spark.createDataFrame([(i, s, a, b, at) for i, s, a, b in rows], FETCH_REQUESTS)

@@ -62,7 +62,7 @@ def clean_ticks_range(spark: SparkSession, data_dir: str, first_day: str = RANGE
     lo, hi = day_ms(first_day), day_ms(last_day) + MS_PER_DAY
     # A plain range on time_msc, so the bounds reach the Parquet scan as pushed filters.
     loaded = raw.where((F.col("time_msc") >= lo) & (F.col("time_msc") < hi))
-    return C.with_datetime(C.clean_ticks(loaded, feed_info(raw)), CLEAN_COLUMNS)
+    return C.with_datetime(C.clean_ticks(loaded, feed_info(loaded)), CLEAN_COLUMNS)
 
 
 def day_ms(day: str) -> int:
