@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickprep.llm.components import components
-from tickprep.llm.tables import written
+from tickprep.llm.tables import roughly_in, written
 from tickprep.llm.words import mixed, shingle_sets
 
 HASHES = 240
@@ -128,7 +128,8 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataF
         "lead", F.pmod(F.xxhash64("a"), F.col("blocks")).alias("block"), F.col("a").alias("doc"), F.lit(True).alias("other"))
     leads = partners.select("lead", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"),
                             F.col("lead").alias("doc"), F.lit(False).alias("other"))
-    rows = blocked.union(leads).join(texts, F.col("doc") == F.col("doc_id"))
+    rows = blocked.union(leads)
+    rows = rows.join(roughly_in(texts, "doc_id", rows.select("doc")), F.col("doc") == F.col("doc_id"))
     parts = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = rows.select("lead", "block", "doc", "other", "text").repartition(parts, "lead", "block")
     return written(rows.sortWithinPartitions("lead", "block", "other").mapInArrow(
@@ -167,8 +168,11 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
         return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (
             estimate(F.col(f"{a}_lanes"), F.col(f"{b}_lanes")) >= percent / 100 - SLACK)
 
-    first = members.groupBy(F.col("band").alias("of")).agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    pairs = members.join(first, F.col("band") == F.col("of")).where("id > b").select(F.col("id").alias("a"), "b").distinct()
+    first = written(members.groupBy(F.col("band").alias("of")).agg(F.min("id").alias("b"), F.count("*").alias("n"))
+                    .where("n > 1").drop("n"), "shared-bands")
+    members = written(roughly_in(members, "band", first.select("of")).join(first, F.col("band") == F.col("of")).drop("of"),
+                      "band-members")
+    pairs = members.where("id > b").select(F.col("id").alias("a"), "b").distinct()
     pairs = written(pairs.join(lanes.toDF("a_id", "a_n", "a_lanes"), F.col("a") == F.col("a_id"))
                     .join(lanes.toDF("b_id", "b_n", "b_lanes"), (F.col("b") == F.col("b_id")) & near("a", "b"))
                     .select("a", "b"), "near-pairs")
