@@ -2,8 +2,10 @@
 
 Each document's set of word shingles is reduced to the minima of 240 hash functions.  Groups
 of minima (bands) bring similar documents together; the low four bits of minima, packed into
-words, estimate a pair's similarity by counting equal bits; what passes is confirmed on the
-full sets.
+words, estimate a pair's similarity by counting equal bits.  A parity map of each set (which
+of 1024 hash buckets hold an odd number of shingles) bounds how alike two sets can be: every
+bucket that differs takes a shingle only one of them has.  What passes both is confirmed on
+the full sets.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ HASHES = 240
 MISSED = 1e-4  # most that a pair right at the threshold may fail to share any band
 BITS = 4  # low bits kept of each minimum
 LANES = HASHES * BITS // 64
+PARITY_WORDS = 16  # 64 buckets each
 SLACK = 0.1  # estimates this far below the threshold still go on; about four standard errors
 BLOCK = 256  # documents compared with one copy of the text they may repeat
 SLICE = 512  # texts hashed at once
@@ -48,6 +51,14 @@ def _minima(ends: np.ndarray, shingles: np.ndarray) -> np.ndarray:
     return out
 
 
+def _parity(counts: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """For each set, a bit per hash bucket that holds an odd number of its shingles."""
+    buckets = 64 * PARITY_WORDS
+    place = np.repeat(np.arange(len(counts)) * buckets, counts) + (shingles % np.uint64(buckets)).astype(np.int64)
+    odd = (np.bincount(place, minlength=len(counts) * buckets) & 1).astype(np.uint8)
+    return np.packbits(odd, bitorder="little").view(np.int64).reshape(len(counts), PARITY_WORDS)
+
+
 def _signatures(size: int, rows: int):
     n_bands = HASHES // rows
 
@@ -61,6 +72,7 @@ def _signatures(size: int, rows: int):
                 keys = [None] * len(part)
                 bands = np.zeros((len(part), n_bands), np.int64)
                 lanes = np.zeros((len(part), LANES), np.int64)
+                parity = _parity(counts, shingles)
                 for i in full:
                     keys[i] = xxhash.xxh3_128_digest(shingles[ends[i] : ends[i + 1]].tobytes())
                 if len(full):
@@ -75,7 +87,8 @@ def _signatures(size: int, rows: int):
                     lanes[full] = packed.T.view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(counts, pa.int64()), pa.array(keys, pa.binary()),
-                     _lists(bands), _lists(lanes)], ["doc_id", "n_shingles", "set_key", "bands", "lanes"])
+                     _lists(bands), _lists(lanes), _lists(parity)],
+                    ["doc_id", "n_shingles", "set_key", "bands", "lanes", "parity"])
     return run
 
 
@@ -96,6 +109,11 @@ def estimate(a: Column, b: Column) -> Column:
     return (equal / F.lit(float(HASHES)) - chance) / (1 - chance)
 
 
+def least_difference(a: Column, b: Column) -> Column:
+    """A lower bound, from parity maps, of the number of shingles that only one of two sets has."""
+    return sum((F.bit_count(F.get(a, i).bitwiseXOR(F.get(b, i))) for i in range(PARITY_WORDS)), F.lit(0))
+
+
 def _confirm(size: int, percent: int):
     """Compare each text with the one that leads its block; rows come sorted by block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,18 +172,20 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = written(docs.mapInArrow(
-        _signatures(size, band_rows(percent / 100)), "doc_id long, n_shingles long, set_key binary, bands array<long>, lanes array<long>"),
+        _signatures(size, band_rows(percent / 100)), "doc_id long, n_shingles long, set_key binary, bands array<long>, lanes array<long>, parity array<long>"),
         "signatures")
     sets = signed.where("set_key is not null and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"),
-        F.first("lanes").alias("lanes"))
+        F.first("lanes").alias("lanes"), F.first("parity").alias("parity"))
     sets = written(sets, "shingle-sets")
-    lanes = sets.select("id", "n", "lanes")
+    sketches = sets.select("id", "n", "lanes", "parity")
     members = sets.select("id", F.explode("bands").alias("band"))
 
     def near(a: str, b: str) -> Column:
         n_a, n_b = F.col(f"{a}_n"), F.col(f"{b}_n")
+        differing = least_difference(F.col(f"{a}_parity"), F.col(f"{b}_parity"))
         return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (
+            differing * (100 + percent) <= (n_a + n_b) * (100 - percent)) & (
             estimate(F.col(f"{a}_lanes"), F.col(f"{b}_lanes")) >= percent / 100 - SLACK)
 
     first = written(members.groupBy(F.col("band").alias("of")).agg(F.min("id").alias("b"), F.count("*").alias("n"))
@@ -173,8 +193,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     members = written(roughly_in(members, "band", first.select("of")).join(first, F.col("band") == F.col("of")).drop("of"),
                       "band-members")
     pairs = members.where("id > b").select(F.col("id").alias("a"), "b").distinct()
-    pairs = written(pairs.join(lanes.toDF("a_id", "a_n", "a_lanes"), F.col("a") == F.col("a_id"))
-                    .join(lanes.toDF("b_id", "b_n", "b_lanes"), (F.col("b") == F.col("b_id")) & near("a", "b"))
+    pairs = written(pairs.join(sketches.toDF("a_id", "a_n", "a_lanes", "a_parity"), F.col("a") == F.col("a_id"))
+                    .join(sketches.toDF("b_id", "b_n", "b_lanes", "b_parity"), (F.col("b") == F.col("b_id")) & near("a", "b"))
                     .select("a", "b"), "near-pairs")
     links = _links(pairs, docs, size, percent)
     found = written(components(links), "components")
@@ -185,10 +205,10 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     mixed_bands = per_band.groupBy(F.col("band").alias("of")).agg(
         F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("parts")).where("parts > 1")
     open_members = written(joined.join(mixed_bands, F.col("band") == F.col("of")).drop("of", "parts")
-                           .join(lanes.toDF("a_id", "a_n", "a_lanes"), F.col("id") == F.col("a_id")).drop("a_id"), "open-bands")
+                           .join(sketches.toDF("a_id", "a_n", "a_lanes", "a_parity"), F.col("id") == F.col("a_id")).drop("a_id"), "open-bands")
     small = open_members.where("component != largest").select(
         F.col("band").alias("of"), F.col("id").alias("small"), F.col("component").alias("small_component"),
-        F.col("a_n").alias("b_n"), F.col("a_lanes").alias("b_lanes"))
+        F.col("a_n").alias("b_n"), F.col("a_lanes").alias("b_lanes"), F.col("a_parity").alias("b_parity"))
     across = open_members.join(small, (F.col("band") == F.col("of")) & (F.col("component") != F.col("small_component")) & (
         (F.col("component") == F.col("largest")) | (F.col("id") < F.col("small"))) & near("a", "b"))
     rest = across.select(F.greatest("id", "small").alias("a"), F.least("id", "small").alias("b")).distinct()
