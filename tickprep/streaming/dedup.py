@@ -4,7 +4,7 @@ Each micro-batch drops invalid quotes, keeps the highest ``seq`` per symbol and
 millisecond within the batch, and writes the survivors to its own partition
 (``batch_id=<n>``) with overwrite, so a batch replayed after a failure replaces its
 earlier attempt instead of adding to it.  The current quote per symbol and millisecond
-is the highest ``seq`` over all batches; ``compact`` folds the batches into one snapshot.
+is the highest ``seq`` over all batches, found when the quotes are read.
 No spike filter runs here: its threshold needs the whole history.
 """
 

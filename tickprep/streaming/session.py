@@ -6,8 +6,11 @@ are found, and their session rows are rebuilt from the bar table for the days fr
 earliest day touched onwards, starting the rebuild a few days earlier so that the fill
 can reach back into the previous grid day.  The rebuilt days replace their partitions of
 the session table (``pair_id``, ``day``) with dynamic overwrite, which also makes a
-replayed batch harmless.  More bars can only add or change session rows, never remove
-them, so rewriting touched days keeps the table whole.
+replayed batch harmless.
+
+The table can differ from a batch build in two cases.  A bar that arrives in a later batch
+than the leg's previous one also opens the grid days between them, whose rows are not added
+(a weekend, for example), and rows that a later bar displaces from such days stay.
 
 The streamed bars carry no spike filter (its threshold needs the whole history), so the
 table equals the batch session table built from validated, deduplicated quotes.
