@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from tests.builders import ms, tick, ticks_df
+from tests.builders import EPOCH, ms, tick, ticks_df
 from tickprep.operators import clean as C
 from tickprep.plans import streams
 from tickprep.sources.tables import read_table
@@ -101,3 +103,46 @@ def test_streamed_session_table_matches_batch_from_the_same_bars(spark, sf0001,
             .drop("datetime_utc"))
     want = session_rows_with_datetime(PairPrep(None, pairs, info=feed_info(raw), bars=bars).session)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_session_table_follows_bars_across_gaps(spark, tmp_dir):
+    """After each delivery of made-up bars the streamed table equals the batch table."""
+    import os
+
+    from tests.builders import pairs_df
+    from tickprep.functions.time import epoch_ms
+    from tickprep.operators.fill import session_rows_with_datetime
+    from tickprep.operators.prep import PairPrep
+    from tickprep.operators.profile import FeedInfo
+    from tickprep.streaming import session as SS
+    from tickprep.streaming.bars import BARS
+    from tickprep.streaming.feed import run_available
+
+    pairs = pairs_df(spark, [(1, "A", "B"), (2, "C", "D")])
+    bars_path, table = f"{tmp_dir}/bars", f"{tmp_dir}/session"
+    os.makedirs(bars_path)
+
+    def deliver(*bars):
+        rows = [(symbol, EPOCH + dt.timedelta(milliseconds=ms(at)), *[float(i)] * 7) for i, (symbol, at) in enumerate(bars)]
+        if rows:
+            spark.createDataFrame(rows, BARS).coalesce(1).write.mode("append").parquet(bars_path)
+        run_available(SS.start_session_updates(spark, bars_path, pairs, table, f"{tmp_dir}/checkpoint"))
+        got = sorted(map(tuple, SS.read_session_table(spark, table).collect()))
+        all_bars = spark.read.schema(BARS).parquet(bars_path).withColumn("bar_ms", epoch_ms("datetime_utc")).drop("datetime_utc")
+        info = FeedInfo(4, ms("2024-01-01"), ms("2024-12-31"))
+        want = session_rows_with_datetime(PairPrep(None, pairs, info=info, bars=all_bars).session)
+        assert got == sorted(map(tuple, want.collect()))
+        return [r[1].strftime("%d %H:%M") for r in got if r[0] == 1], [r[1].strftime("%d %H:%M") for r in got if r[0] == 2]
+
+    assert deliver() == ([], [])
+    friday, _ = deliver(("A", "2024-01-05 22:58"), ("B", "2024-01-05 22:58"), ("C", "2024-01-05 22:58"))
+    assert friday == ["05 22:58", "05 22:59"]
+    # Monday's bars open the weekend, into which Friday's bars are carried.
+    monday, _ = deliver(("A", "2024-01-08 16:40"), ("B", "2024-01-08 16:40"))
+    assert len(monday) == 12 and "06 16:34" in monday
+    # D starts weeks later: its first slots follow C's last one directly.
+    _, late = deliver(("D", "2024-01-29 16:31"))
+    assert late == ["29 16:31", "29 16:32", "29 16:33", "29 16:34"]
+    # C's next bar opens the days between, so the 29th loses its rows.
+    _, displaced = deliver(("C", "2024-02-02 17:00"))
+    assert displaced == []

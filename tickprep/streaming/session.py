@@ -2,15 +2,16 @@
 
 The input is the stream of finished minute bars (the bar sink of
 ``tickprep.streaming.bars``).  For every micro-batch the pairs whose legs received bars
-are found, and their session rows are rebuilt from the bar table for the days from the
-earliest day touched onwards, starting the rebuild a few days earlier so that the fill
-can reach back into the previous grid day.  The rebuilt days replace their partitions of
-the session table (``pair_id``, ``day``) with dynamic overwrite, which also makes a
-replayed batch harmless.
+are found, and their session rows are rebuilt from the first day that can change: the day
+of the leg's previous bar, because the new bar also opens the grid days between the two.
+The rebuild reads bars from the grid day before that one, which is as far back as a fill
+can reach.  A small table of the days on which each symbol has bars gives both days, so a
+micro-batch reads recent bars only.
 
-The table can differ from a batch build in two cases.  A bar that arrives in a later batch
-than the leg's previous one also opens the grid days between them, whose rows are not added
-(a weekend, for example), and rows that a later bar displaces from such days stay.
+Rebuilt days replace their partitions of the session table (``pair_id``, ``day``) with
+dynamic overwrite, which also makes a replayed batch harmless.  Every rebuilt day holds one
+row without a time, so a day that loses all its rows is replaced as well;
+``read_session_table`` leaves these rows out.
 
 The streamed bars carry no spike filter (its threshold needs the whole history), so the
 table equals the batch session table built from validated, deduplicated quotes.
@@ -18,66 +19,92 @@ table equals the batch session table built from validated, deduplicated quotes.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickprep.functions.time import MS_PER_DAY, epoch_ms, unix_day
+from tickprep.functions.time import MS_PER_DAY, epoch_ms, utc_date
 from tickprep.operators.fill import session_rows_with_datetime
 from tickprep.operators.joins import bounded_broadcast
 from tickprep.operators.pairs import pair_legs
 from tickprep.operators.prep import PairPrep
 from tickprep.operators.profile import FeedInfo
-from tickprep.schema import PAIR_BAR_COLUMNS
+from tickprep.schema import BAR_FIELDS, PAIR_BAR_COLUMNS
 from tickprep.streaming.bars import BARS
 
-# Days rebuilt before the earliest touched day, so the fill sees the previous grid day
-# even across a weekend followed by a holiday.
-LOOKBACK_DAYS = 7
+BAR_DAYS = "symbol string, day date"
+SESSION_TABLE = ", ".join(
+    ["datetime_utc timestamp", *(f"leg{leg}_{f} double" for leg in (0, 1) for f in BAR_FIELDS),
+     "pair_id long", "day date"])
+
+
+def _midnight_ms(day: dt.date) -> int:
+    return (day - dt.date(1970, 1, 1)).days * MS_PER_DAY
 
 
-def _as_internal(bars: DataFrame) -> DataFrame:
-    return bars.withColumn("bar_ms", epoch_ms("datetime_utc")).drop("datetime_utc")
+def _first_changed_day(new: DataFrame, known: DataFrame) -> DataFrame:
+    """``symbol, since``: the latest known bar day up to the symbol's first new one."""
+    first = new.groupBy("symbol").agg(F.min("day").alias("first"))
+    earlier = F.max(F.when(F.col("day") <= F.col("first"), F.col("day")))
+    return (first.join(known, "symbol", "left").groupBy("symbol")
+            .agg(F.coalesce(earlier, F.min("first")).alias("since")))
 
 
 def rebuild_days(spark: SparkSession, bars_path: str, pairs: DataFrame, touched: DataFrame,
-                 table: str) -> None:
-    """Rebuild the session rows of the pairs and days that ``touched`` bars affect."""
-    first = touched.agg(F.min("datetime_utc").alias("lo")).first()["lo"]
-    if first is None:
+                 table: str, bar_days: str) -> None:
+    """Rebuild the session rows that the ``touched`` bars (``symbol, datetime_utc``) affect.
+
+    ``bar_days`` is the table of days with bars before this batch.  The batch's own days are
+    added last, so a batch replayed after a failure finds the same days to rebuild.
+    """
+    new = touched.select("symbol", utc_date(epoch_ms("datetime_utc")).alias("day")).distinct().persist()
+    known = spark.read.schema(BAR_DAYS).parquet(bar_days)
+    days = known.union(new)
+    whole = days.agg(F.count_distinct("symbol").alias("n"), F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    if whole["lo"] is None:
         return
-    pair_count = pairs.count()
-    legs = pair_legs(pairs)
-    symbols = touched.select("symbol").distinct()
-    hit = (legs.join(bounded_broadcast(symbols, 2 * pair_count), "symbol", "left_semi")
-           .select("pair_id").distinct())
-    todo = pairs.join(hit, "pair_id", "left_semi")
-    all_bars = _as_internal(spark.read.schema(BARS).parquet(bars_path))
-    whole = all_bars.agg(F.min("bar_ms").alias("lo"), F.max("bar_ms").alias("hi"),
-                         F.count_distinct("symbol").alias("n")).first()
-    from_ms = (int(first.timestamp() * 1000) // MS_PER_DAY - LOOKBACK_DAYS) * MS_PER_DAY
-    spans = all_bars.groupBy("symbol").agg(
-        F.date_from_unix_date(F.greatest(unix_day(F.min("bar_ms")), F.lit(from_ms // MS_PER_DAY)))
-        .alias("first_day"),
-        F.date_from_unix_date(unix_day(F.max("bar_ms"))).alias("last_day"))
-    recent = all_bars.where(F.col("bar_ms") >= from_ms)
-    prep = PairPrep(None, todo, info=FeedInfo(whole["n"], whole["lo"], whole["hi"]),
-                    bars=recent, spans=spans)
-    keep_from = (from_ms // MS_PER_DAY + LOOKBACK_DAYS) * MS_PER_DAY
-    rows = session_rows_with_datetime(prep.session.where(F.col("slot_ms") >= keep_from))
-    (rows.withColumn("day", F.to_date("datetime_utc"))
-     .repartition("pair_id", "day").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("pair_id", "day").parquet(table))
+    info = FeedInfo(whole["n"], _midnight_ms(whole["lo"]), _midnight_ms(whole["hi"]))
+    spans = days.groupBy("symbol").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+
+    since = (pair_legs(pairs).join(bounded_broadcast(_first_changed_day(new, known), info.symbols), "symbol")
+             .groupBy("pair_id").agg(F.min("since").alias("since")))
+    todo = pairs.join(since, "pair_id", "left_semi")
+    grid = PairPrep(None, todo, info=info, spans=spans).grid_days.join(since, "pair_id")
+    day_before = F.max(F.when(F.col("day") < F.col("since"), F.col("day")))
+    start = (grid.groupBy("pair_id").agg(F.coalesce(day_before, F.min("since")).alias("start"))
+             .agg(F.min("start")).first()[0])
+    if start is not None:
+        recent = (spark.read.schema(BARS).parquet(bars_path)
+                  .where(F.col("datetime_utc") >= F.timestamp_millis(F.lit(_midnight_ms(start))))
+                  .withColumn("bar_ms", epoch_ms("datetime_utc")).drop("datetime_utc"))
+        prep = PairPrep(None, todo, info=info, bars=recent, spans=spans)
+        rebuilt = prep.session.join(bounded_broadcast(since, prep.pair_count), "pair_id").where("day >= since")
+        marks = grid.where("day >= since").select("pair_id", "day")
+        (session_rows_with_datetime(rebuilt, ["day"]).unionByName(marks, allowMissingColumns=True)
+         .repartition("pair_id", "day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("pair_id", "day").parquet(table))
+    first_seen = new.join(known, ["symbol", "day"], "left_anti")
+    if not first_seen.isEmpty():
+        first_seen.coalesce(1).write.mode("append").parquet(bar_days)
+    new.unpersist()
 
 
 def start_session_updates(spark: SparkSession, bars_path: str, pairs: DataFrame, table: str,
                           checkpoint: str, available_now: bool = True,
                           interval: str = "1 minute") -> StreamingQuery:
-    """Start updating ``table`` from the bar stream at ``bars_path``."""
+    """Start updating ``table`` from the bar stream at ``bars_path``.
+
+    The days on which symbols have bars are kept beside it, in ``<table>_bar_days``.
+    """
+    bar_days = f"{table}_bar_days"
+    spark.createDataFrame([], SESSION_TABLE).write.mode("ignore").partitionBy("pair_id", "day").parquet(table)
+    spark.createDataFrame([], BAR_DAYS).write.mode("ignore").parquet(bar_days)
     bars = spark.readStream.schema(BARS).parquet(bars_path)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        rebuild_days(spark, bars_path, pairs, batch.select("symbol", "datetime_utc"), table)
+        rebuild_days(spark, bars_path, pairs, batch.select("symbol", "datetime_utc"), table, bar_days)
 
     writer = bars.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
@@ -85,7 +112,5 @@ def start_session_updates(spark: SparkSession, bars_path: str, pairs: DataFrame,
 
 
 def read_session_table(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(F.col("pair_id").cast("long").alias("pair_id"),
-                                            *[c for c in PAIR_BAR_COLUMNS if c != "pair_id"])
-
-
+    return (spark.read.schema(SESSION_TABLE).parquet(table)
+            .where(F.col("datetime_utc").isNotNull()).select(*PAIR_BAR_COLUMNS))
