@@ -145,3 +145,17 @@ def test_session_hours_do_not_shift_in_summer(spark):
         rows += bar_ticks("A", [f"{day} 16:31"], len(rows)) + bar_ticks("B", [f"{day} 16:31"], len(rows) + 50)
     prep = PairPrep(ticks_df(spark, rows), pairs_df(spark, [(1, "A", "B")]), fill_limit=0)
     assert session_minutes(prep) == [ms("2024-01-10 16:31"), ms("2024-07-10 16:31")]
+
+
+def test_strict_five_minute_bars_agree_with_unfilled_session_rows(spark, sf0001):
+    from tickprep.operators.fill import session_rows_with_datetime, with_fill_flags
+    from tickprep.operators.sessions import SessionSpec
+    from tickprep.plans import pair_tables
+    from tickprep.plans.common import pair_prep
+
+    strict = pair_tables.session_bars_5min_strict(spark, sf0001)
+    rows = {(r["pair_id"], r["datetime_utc"]): tuple(r) for r in strict.collect()}
+    assert rows and {t.minute % 5 for _, t in rows} == {1}
+    session = with_fill_flags(pair_prep(spark, sf0001, spec=SessionSpec(width="5min")).session)
+    real = session_rows_with_datetime(session.where("leg0_real and leg1_real")).collect()
+    assert real and all(rows[r["pair_id"], r["datetime_utc"]] == tuple(r) for r in real)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tickprep.functions.time import unix_day
 from tickprep.operators.fill import session_rows_with_datetime, with_fill_flags
-from tickprep.operators.pairs import pair_bars_with_datetime
+from tickprep.operators.pairs import align_bars, pair_bars_with_datetime
 from tickprep.operators.profile import feed_info
 from tickprep.operators.sessions import SessionSpec, feed_holidays, grid_with_datetime
 from tickprep.plans.common import load, pair_prep
@@ -77,6 +77,12 @@ def sync_session_5min(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_rows_with_datetime(prep.session)
 
 
+def session_bars_5min_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute bars of both legs where both really ticked, labelled as the session table's."""
+    prep = pair_prep(spark, data_dir, spec=SessionSpec(width="5min"), persist_dir=None)
+    return pair_bars_with_datetime(align_bars(prep.session_bars, prep.legs, prep.legs_bound, require_both=True))
+
+
 def sync_session_daily_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return session_rows_with_datetime(pair_prep(spark, data_dir, fill_scope="session").session)
 
