@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -12,21 +13,29 @@ from tickprep.schema import STORED_DAYS
 from tickprep.sources.tables import read_table
 
 
+def files(folder: str) -> set[tuple[str, int]]:
+    return {(str(p), p.stat().st_mtime_ns) for p in Path(folder).rglob("*") if p.is_file() and p.suffix != ".crc"}
+
+
 def test_run_matches_session_table_and_resumes(spark, sf0001, tmp_dir):
     raw, pairs = read_table(spark, sf0001, "ticks"), read_table(spark, sf0001, "pairs")
     nothing_stored = spark.createDataFrame([], STORED_DAYS)
     out = f"{tmp_dir}/run"
+    # The first run stands for one that finished some pairs before it stopped.
+    first = pairs.orderBy("pair_id").limit(2)
+    run_preparation(raw, first, nothing_stored, out)
+    finished = {f for f in files(out) if "/pair_id=" in f[0]}
     got = run_preparation(raw, pairs, nothing_stored, out)
     want = session_rows_with_datetime(PairPrep(raw, pairs).session)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    assert finished and finished <= files(out)
     assert spark.read.parquet(f"{out}/{DONE}").count() == pairs.count()
     assert spark.read.parquet(f"{out}/reports/reconciliation").count() == pairs.count()
-    stored = spark.read.parquet(f"{out}/tick_store").count()
-    # A rerun finds every pair finished and every day stored: nothing is written twice.
+    # With every pair finished, a rerun writes nothing.
+    before = files(out)
     again = run_preparation(raw, pairs, nothing_stored, out)
     assert again.count() == got.count()
-    assert spark.read.parquet(f"{out}/tick_store").count() == stored
-    assert spark.read.parquet(f"{out}/{DONE}").select("pair_id").distinct().count() == pairs.count()
+    assert files(out) == before
 
 
 def test_stored_days_load_as_written(spark, sf0001, tmp_dir):

@@ -1,15 +1,17 @@
 """The whole preparation run for every listed pair.
 
-1. Ingest: every leg symbol's days over the feed's span that the catalog does not list
+1. Find the pairs that no earlier run in the same folder has finished.  Everything below
+   is for these pairs and their legs only; when none are left, nothing is read or written.
+2. Ingest: every leg symbol's days over the feed's span that the catalog does not list
    are written to the tick store.
-2. Load: the feed as the store holds it - rows of a catalogued day only if they had
-   arrived when its file was written, other days whole - for the leg symbols only.
-3. Build: clean ticks and one-minute bars, written once to the run folder so that every
-   later step reads bars instead of recomputing them from ticks.
-4. Per pair: strict and session tables (session also as Parquet), and the fidelity,
+3. Load: the feed as the store holds it - rows of a catalogued day only if they had
+   arrived when its file was written, other days whole.
+4. Build: clean ticks and one-minute bars, written once to a new working folder so that
+   every later step reads bars instead of recomputing them from ticks.
+5. Per pair: strict and session tables (session also as Parquet), and the fidelity,
    correlation and reconciliation reports, all partitioned by ``pair_id``.
-5. Record the finished pairs.  A rerun in the same folder skips recorded pairs and
-   committed days, and rewrites unfinished pairs' partitions whole.
+6. Record the finished pairs.  A run that stops before this rewrites the partitions of its
+   pairs whole next time, and keeps the days it has committed.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from tickprep.operators.profile import feed_info
 from tickprep.operators.requests import as_stored
 from tickprep.plans.common import load
 from tickprep.schema import PAIR_BAR_COLUMNS
-from tickprep.session import run_dir
+from tickprep.session import run_dir, work_dir
 from tickprep.sources import export
 from tickprep.sources.ingest import load_days
 
@@ -64,30 +66,40 @@ def _write_by_pair(df: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("pair_id").parquet(path))
 
 
+def _session_tables(spark: SparkSession, out: str) -> DataFrame:
+    return _read_or_empty(spark, f"{out}/session_parquet", SESSION_SCHEMA).select(*PAIR_BAR_COLUMNS)
+
+
 def run_preparation(raw: DataFrame, pairs: DataFrame, stored_days: DataFrame, out: str) -> DataFrame:
     """Run the preparation into ``out`` and return every pair's session table from it."""
     spark = raw.sparkSession
+    work_dir(spark)
+
+    # 1. Only pairs not finished by an earlier run, fixed before this run records its own.
+    done = _read_or_empty(spark, f"{out}/{DONE}", DONE_SCHEMA).select("pair_id")
+    todo = pairs.join(done, "pair_id", "left_anti").checkpoint(eager=True)
+    pair_count = todo.count()
+    if pair_count == 0:
+        return _session_tables(spark, out)
     info = feed_info(raw)
-    pair_count = pairs.count()
-    legs = pair_legs(pairs)
+    legs = pair_legs(todo)
     leg_symbols = bounded_broadcast(legs.select("symbol").distinct(), 2 * pair_count)
 
-    # 1. Ingest every leg's unstored days over the feed's span.
+    # 2. Ingest every leg's unstored days over the feed's span.
     if info.first_ms is not None:
         span = F.sequence(F.date_from_unix_date(F.lit(info.first_ms // MS_PER_DAY)),
                           F.date_from_unix_date(F.lit(info.last_ms // MS_PER_DAY)))
         wanted = legs.select("symbol").distinct().select("symbol", F.explode(span).alias("day"))
         load_days(raw.join(leg_symbols, "symbol", "left_semi"), wanted, stored_days, f"{out}/tick_store")
 
-    # 2-3. Load as stored, clean once and persist the bars.
+    # 3-4. Load as stored, clean once and persist the bars.
     loaded = as_stored(raw.join(leg_symbols, "symbol", "left_semi"), stored_days, stored_days.count())
     bars = ohlc_bars(clean_ticks(loaded, info, with_seq=False), "1min")
-    bars.write.mode("overwrite").parquet(f"{out}/bars")
-    bars = spark.read.parquet(f"{out}/bars")
+    bars_path = run_dir(spark, "prepare-bars")
+    bars.write.parquet(bars_path)
+    bars = spark.read.parquet(bars_path)
 
-    # 4. Only pairs not finished by an earlier run.
-    done = _read_or_empty(spark, f"{out}/{DONE}", DONE_SCHEMA).select("pair_id")
-    todo = pairs.join(done, "pair_id", "left_anti").checkpoint(eager=True)
+    # 5. Build, export and report on each pair.
     prep = PairPrep(loaded, todo, info=info, bars=bars)
     ids = prep.pair_ids()
     # Both tables are written once; every export and report reads them back.
@@ -105,11 +117,10 @@ def run_preparation(raw: DataFrame, pairs: DataFrame, stored_days: DataFrame, ou
     _write_by_pair(R.correlations(ids, tables), f"{out}/reports/correlation")
     _write_by_pair(R.reconcile(ids, strict_keys, session_keys), f"{out}/reports/reconciliation")
 
-    # 5. Record the finished pairs.
+    # 6. Record the finished pairs.
     ids.select("pair_id", F.current_timestamp().alias("finished_at")).write.mode("append") \
         .parquet(f"{out}/{DONE}")
-    return (_read_or_empty(spark, f"{out}/session_parquet", SESSION_SCHEMA)
-            .select(*PAIR_BAR_COLUMNS))
+    return _session_tables(spark, out)
 
 
 def prepare_all_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
