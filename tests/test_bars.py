@@ -45,3 +45,10 @@ def test_approximate_active_minutes(spark, sf0001):
     exact = {r["symbol"]: r["n"] for r in B.ohlc_bars(clean).groupBy("symbol").agg(F.count("*").alias("n")).collect()}
     for r in B.real_bars_approx(clean).collect():
         assert abs(r["active_minutes"] - exact[r["symbol"]]) <= 0.1 * exact[r["symbol"]]
+
+
+def test_baseline_buckets_may_be_longer_than_a_day(spark):
+    rows = [tick("A", ms("2024-01-02 10:00"), 100.0, 100.5, 1), tick("A", ms("2024-01-09 10:00"), 101.0, 101.5, 2)]
+    got = [(r["datetime_utc"], r["raw"]) for r in B.raw_baseline(clean_ticks(ticks_df(spark, rows)), "2d").orderBy("datetime_utc").collect()]
+    assert [raw for _, raw in got] == [100.25, None, None, 101.25]
+    assert {(b[0] - a[0]).days for a, b in zip(got, got[1:])} == {2}

@@ -98,7 +98,9 @@ def raw_baseline(clean: DataFrame, width="1min") -> DataFrame:
             .repartition("symbol", "day_no"))
     first = F.greatest(F.col("lo"), day_ms + (F.lit(w) - F.pmod(day_ms - F.col("lo"), F.lit(w))) % w)
     last = F.least(F.col("hi"), day_ms + MS_PER_DAY - 1)
-    dense = days.select("symbol", F.explode(F.sequence(first, last, F.lit(w).cast("long"))).alias("bar_ms"))
+    # With buckets longer than a day, some days hold no bucket start.
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(w).cast("long")))
+    dense = days.select("symbol", F.explode(starts).alias("bar_ms"))
     return (dense.join(closes, ["symbol", "bar_ms"], "left")
             .select("symbol", utc_timestamp("bar_ms").alias("datetime_utc"), "raw"))
 
