@@ -168,6 +168,20 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, documents, em
     assert pitman_yor.language_report(empty).count() == 0
 
 
+def test_language_model_knows_word_order(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(300):
+        at = rng.randrange(100)
+        rows.append((i, " ".join(WORDS[(at + k) % 100] for k in range(60)), True))
+    shuffled = rows[0][1].split()
+    rng.shuffle(shuffled)
+    docs = spark.createDataFrame([*rows, (1000, rows[0][1], False), (1001, " ".join(shuffled), False)],
+                                 "doc_id long, text string, learn boolean")
+    score = {r.doc_id: r.score for r in pitman_yor.score_language(docs, F.col("learn")).where("doc_id >= 1000").collect()}
+    assert score[1000] > score[1001] + 30
+
+
 @pytest.fixture(scope="module")
 def embeddings(spark):
     rng = np.random.default_rng(1)
