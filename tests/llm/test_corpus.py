@@ -136,6 +136,19 @@ def test_personal_data_spans_and_masks(spark, documents, empty):
     assert personal_data.personal_data_report(empty).count() == 0
 
 
+def test_context_words_count_across_earlier_matches(spark):
+    # Invented phone numbers for the test.
+    numbers = [f"212-555-01{i}" for i in range(10, 18)]
+    texts = ["Call 212-555-0134 or 212-555-0187", "Tel: " + ", ".join(numbers), "212-555-0100 tel 212-555-0101", "212-555-0134 or 212-555-0187",
+             "order 212-555-0134, phone 212-555-0187 (office) 212-555-0188"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked[0] == "Call <local_phone> or <local_phone>"
+    assert masked[1] == "Tel: " + ", ".join(["<local_phone>"] * 8)
+    assert masked[2] == "212-555-0100 tel <local_phone>" and masked[3] == texts[3]
+    assert masked[4] == "order 212-555-0134, phone <local_phone> (office) <local_phone>"
+
+
 def test_toxicity_on_held_out_texts(spark, documents, empty):
     # Made-up insults for the test.
     rng = random.Random(9)

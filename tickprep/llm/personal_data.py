@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 ACCEPTED = 0.5
 NEARBY = 40  # characters before a span in which context words count
+LISTED = r"^[\s,;/|&]*(?:(?:or|and|oder|und|ou|et|o|y)\b)?[\s,;/|&]*$"  # between the items of a list
 
 
 def _digits(text: Column) -> Column:
@@ -93,9 +94,11 @@ def _kind_spans(text: Column, kind: Kind, rank: int) -> Column:
     """The accepted spans of one kind: start, rank, end and score, in characters.
 
     The texts between matches give the positions: each match starts where the pieces and
-    matches before it end.
+    matches before it end.  The end of the text read so far is carried along for the context
+    words; the items of a list share the context of its first.  Words that speak against a
+    span count since the last match only, since they belong to that.
     """
-    state = "struct<at:int,spans:array<struct<start:int,rank:int,end:int,score:double>>>"
+    state = "struct<at:int,tail:string,near:string,spans:array<struct<start:int,rank:int,end:int,score:double>>>"
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     steps = F.arrays_zip(F.split(text, kind.pattern, -1).alias("before"), matches.alias("match"))
 
@@ -103,18 +106,22 @@ def _kind_spans(text: Column, kind: Kind, rank: int) -> Column:
         start = acc["at"] + F.length(x["before"])
         end = start + F.coalesce(F.length(x["match"]), F.lit(0))
         score = F.lit(kind.score)
-        near = F.lower(F.right(x["before"], F.lit(NEARBY)))
+        near = tail = F.lit("")
+        if kind.context or kind.against:
+            read = F.right(F.concat(acc["tail"], F.right(x["before"], F.lit(NEARBY))), F.lit(NEARBY))
+            near = F.when((acc["near"] != "") & x["before"].rlike(LISTED), acc["near"]).otherwise(F.lower(read))
+            tail = F.right(F.concat(read, F.coalesce(x["match"], F.lit(""))), F.lit(NEARBY))
         if kind.context:
             score = score + F.when(near.rlike(rf"\b(?:{kind.context})\b"), 0.3).otherwise(0.0)
         if kind.against:
-            score = score - F.when(near.rlike(rf"\b(?:{kind.against})\b"), 0.3).otherwise(0.0)
+            score = score - F.when(F.lower(F.right(x["before"], F.lit(NEARBY))).rlike(rf"\b(?:{kind.against})\b"), 0.3).otherwise(0.0)
         found = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), score.alias("score"))
         kept = x["match"].isNotNull() & kind.confirmed(x["match"]) & (score >= ACCEPTED)
-        return F.struct(end.alias("at"),
+        return F.struct(end.alias("at"), tail.alias("tail"), F.when(kept, near).otherwise("").alias("near"),
                         F.when(kept, F.concat(acc["spans"], F.array(found))).otherwise(acc["spans"]).alias("spans")
                         ).cast(state)
 
-    none = F.from_json(F.lit('{"at":0,"spans":[]}'), state)
+    none = F.from_json(F.lit('{"at":0,"tail":"","near":"","spans":[]}'), state)
     spans = F.aggregate(steps, none, step, lambda acc: acc["spans"])
     likely = F.contains(text, F.lit(kind.needs)) if kind.needs else text.rlike("[0-9]{2}|[0-9][ -][0-9]")
     return F.when(likely & text.rlike(kind.pattern), spans).otherwise(none["spans"])
