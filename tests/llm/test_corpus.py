@@ -171,6 +171,16 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert main_text.extract_main_text("<p>unclosed <a href='x") == "unclosed <a href='x"
 
 
+def test_main_text_keeps_what_stands_beside_the_longest_part():
+    long, body = "An introduction that is long enough to count. " * 3, "<p>" + "Some words, and more of them. " * 8 + "</p>"
+    inner = f"<h1>Title</h1><p>{long}</p><div>{body * 10}</div><div><p>Short end.</p></div>"
+    lines = ["Title", long.strip(), *["Some words, and more of them. " * 7 + "Some words, and more of them."] * 10]
+    for page in (f"<article>{inner}</article>", f"<main>{inner}</main>", f"<article><div>{inner}</div></article>"):
+        assert main_text.extract_main_text(page).split("\n") == [*lines, "Short end."]
+    links = "<ul>" + "<li><a href='/'>Another page of this site</a></li>" * 9 + "</ul><h3>More</h3>"
+    assert main_text.extract_main_text(f"<body><div>{inner}{links}</div></body>").split("\n") == lines
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, documents, empty):
     rng = random.Random(3)
     docs = spark.createDataFrame([(i, " ".join(rng.choices(WORDS[i % 4 * 100 : i % 4 * 100 + 100], k=200))) for i in range(400)],

@@ -1,8 +1,10 @@
 """The main text of web pages, by scoring the tree of elements.
 
 Paragraphs pass points for their length and commas to the elements around them, less the
-share of their text that is links.  The element with the most points is the article; its
-siblings join it if they score well themselves.
+share of their text that is links.  The element with the most points is the article, or
+the article or main element around it.  Without one of these, siblings join if they score well
+themselves; paragraphs and lists if they are long and hold few links, headings if they lead
+to text that is kept.
 """
 
 from __future__ import annotations
@@ -35,7 +37,12 @@ _ASIDE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb
                          "consent disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination "
                          "popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = frozenset("p pre blockquote ul ol dl".split())
+
 SIBLING_SHARE = 0.2
+SIBLING_CHARS = 80  # least length of a paragraph or list that joins
+SIBLING_LINKS = 0.3  # most of its text that may be links
 
 
 class _Node:
@@ -78,10 +85,9 @@ def _blocks(page: str) -> list[tuple[_Node, str]]:
             share = min(1.0, linked / len(text))
             points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - share)
             up, weight = node, 1.0
-            if up.tag in ("p", "pre", "li", "h1", "h2", "h3", "h4", "h5", "h6") and up.parent is not None:
-                up = up.parent
+            passes_on = up.tag in ("p", "pre", "li", "h1", "h2", "h3", "h4", "h5", "h6") and up.parent is not None
             while up is not None:
-                if weight >= 0.25:
+                if weight >= 0.25 and not (passes_on and up is node):
                     up.points += points * weight
                     weight /= 2
                 up.chars += len(text)
@@ -152,16 +158,29 @@ def extract_main_text(page: str) -> str:
     if not scores:
         return ""
     best = max(scores, key=scores.__getitem__)
-    kept = {best} | {n for n, s in scores.items()
-                     if n.parent is best.parent and n.parent is not None and s >= max(SIBLING_SHARE * scores[best], 3)}
-    lines = []
-    for node, text in blocks:
+    whole: _Node | None = best
+    while whole is not None and whole.tag not in ("article", "main"):
+        whole = whole.parent
+    kept = {whole or best}
+    headings = set()
+    if whole is None and best.parent is not None:
+        for n, score in scores.items():
+            if n.parent is best.parent:
+                few_links = n.links <= SIBLING_LINKS * n.chars
+                if score >= max(SIBLING_SHARE * scores[best], 3) or (n.tag in _PROSE and n.chars >= SIBLING_CHARS and few_links):
+                    kept.add(n)
+                elif n.tag in _HEADINGS and few_links:
+                    headings.add(n)
+    lines: list[str] = []
+    leads = False  # whether the block after this one is kept
+    for node, text in reversed(blocks):
         up = node
         while up is not None and up not in kept:
             up = up.parent
-        if up is not None:
+        leads = up is not None or (leads and node in headings)
+        if leads:
             lines.append(text)
-    return "\n".join(lines)
+    return "\n".join(reversed(lines))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
