@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tickprep.llm import (
+    filter_audit,
     impact_search,
     main_text,
     mixing,
@@ -21,9 +22,9 @@ from tickprep.llm import (
 from tickprep.llm.tables import load
 
 
-def tokenizer_file() -> str:
-    """The tokenizer for packing, in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that ``TOKENIZER_DIR`` names; by default that for packing."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +75,8 @@ def report_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in eight shards, with the shard each would have among nine."""
     return sharding.shard_documents(load(spark, data_dir, "documents"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove at each step of every order, per language."""
+    return filter_audit.filter_report(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
