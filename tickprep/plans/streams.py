@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickprep.plans.common import load
 from tickprep.session import run_dir, use_utc
-from tickprep.sources.store import read_store
+from tickprep.sources.tick_store import TickStore
 from tickprep.streaming import bars as SB
 from tickprep.streaming import dedup as SD
 from tickprep.streaming import session as SS
@@ -22,12 +22,13 @@ from tickprep.streaming.ingest import start_store_ingest
 FEED_FILE = "ticks.parquet"
 
 
-def ingest_stream(spark: SparkSession, folder: str, out: str, file_glob: str = "*.parquet") -> DataFrame:
-    """Append the feed files of ``folder`` to the store ``out/store``; returns the store."""
+def ingest_stream(spark: SparkSession, folder: str, out: str, file_glob: str = "*.parquet",
+                  only_new: bool = False) -> DataFrame:
+    """Load the feed files of ``folder`` into the store ``out/store``; returns the store."""
     use_utc(spark)
     run_available(start_store_ingest(read_feed_stream(spark, folder, file_glob), f"{out}/store",
-                                     f"{out}/checkpoint"))
-    return read_store(spark, f"{out}/store")
+                                     f"{out}/checkpoint", only_new=only_new))
+    return TickStore(spark, f"{out}/store").read()
 
 
 def dedup_stream(spark: SparkSession, folder: str, out: str, file_glob: str = "*.parquet") -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickprep.operators.joins import bounded_broadcast
-from tickprep.operators.requests import requested_days, stored_catalog, validate_requests
-from tickprep.schema import STORED_DAYS
+from tickprep.operators.requests import requested_days, stored_catalog, tick_days, validate_requests
+from tickprep.schema import STORE, STORE_COLUMNS, STORED_DAYS
 from tickprep.session import work_dir
-from tickprep.sources.store import read_store, store_rows, write_store
+from tickprep.sources.store import in_days, read_store, store_rows, write_store
 
 CATALOG = "_catalog"
 QUARANTINE = "_quarantine/fetch_requests"
@@ -55,14 +55,17 @@ def load_days(raw: DataFrame, wanted: DataFrame, stored_days: DataFrame, store:
     spark = raw.sparkSession
     work_dir(spark)
     known = stored_days.select(*STORED_DAYS.fieldNames()).unionByName(store_catalog(spark, store))
-    # Fixed before anything is written: the catalog changes at the end of this run.
-    todo = (wanted.distinct().join(stored_catalog(known), ["symbol", "day"], "left_anti")
-            .checkpoint(eager=True))
-    todo_rows = todo.count()
-    rows = store_rows(raw).join(bounded_broadcast(todo, todo_rows), ["symbol", "day"], "left_semi")
-    write_store(rows, store)
-    written = read_store(spark, store).join(bounded_broadcast(todo, todo_rows), ["symbol", "day"],
-                                            "left_semi")
+    missing = wanted.distinct().join(stored_catalog(known), ["symbol", "day"], "left_anti")
+    # Only days that the feed has, found in its two key columns: they bound what is read of the
+    # feed and of the store.  Fixed before anything is written, as the catalog changes below.
+    todo = missing.join(tick_days(raw), ["symbol", "day"], "left_semi").checkpoint(eager=True)
+    todo_rows, first, last = todo.agg(F.count("*"), F.min("day").cast("string"), F.max("day").cast("string")).first()
+    if not todo_rows:
+        return spark.createDataFrame([], STORE).select(*STORE_COLUMNS)
+    todo = bounded_broadcast(todo, todo_rows)
+    write_store(store_rows(in_days(raw, first, last)).join(todo, ["symbol", "day"], "left_semi"), store)
+    written = (read_store(spark, store).where(F.col("day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+               .join(todo, ["symbol", "day"], "left_semi"))
     committed = (written.groupBy("symbol", "day").agg(F.count("*").alias("n"))
                  .select("symbol", "day",
                          F.concat("symbol", F.lit("_"), F.date_format("day", "yyyy-MM-dd"),
