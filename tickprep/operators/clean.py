@@ -97,31 +97,33 @@ def spread_thresholds(deduped: DataFrame, quantile: float = SPIKE_QUANTILE,
     return per_symbol.withColumn("threshold", F.col("p99_spread") * F.lit(multiplier))
 
 
-def weighted_percentile(counted: DataFrame, value: str, weight: str, quantile: float) -> DataFrame:
-    """Exact percentile per symbol of values given with their counts: ``symbol, total, value``.
+def weighted_percentile(counted: DataFrame, value: str, weight: str, quantile: float,
+                        by: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """Exact percentile per group of values given with their counts: the columns ``by``,
+    ``total`` and ``value``.
 
     Linear interpolation between the sorted values at zero-based positions
     ``floor(q (n - 1))`` and the next, as ``percentile`` computes it.  Running counts come
-    from a window sorted by value, which streams and spills, so a symbol with many distinct
+    from a window sorted by value, which streams and spills, so a group with many distinct
     values never needs them all in memory at once; only the one or two rows holding the
     two positions reach the final aggregate.
     """
-    by_symbol = Window.partitionBy("symbol")
-    running = by_symbol.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    group = Window.partitionBy(*by)
+    running = group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (counted.withColumn("upto", F.sum(weight).over(running))
-              .withColumn("total", F.sum(weight).over(by_symbol)))
+              .withColumn("total", F.sum(weight).over(group)))
     pos = (F.col("total") - 1) * F.lit(quantile)
     lo, hi = F.floor(pos), F.ceil(pos)
     holds = lambda rank: (F.col("upto") - F.col(weight) <= rank) & (rank < F.col("upto"))
     picked = (ranked.withColumn("pos", pos)
               .where(holds(lo) | holds(hi))
-              .groupBy("symbol", "total", "pos")
+              .groupBy(*by, "total", "pos")
               .agg(F.max(F.when(holds(F.floor("pos")), F.col(value))).alias("lo_value"),
                    F.max(F.when(holds(F.ceil("pos")), F.col(value))).alias("hi_value")))
     lo, hi = F.floor("pos"), F.ceil("pos")
     mixed = (hi - F.col("pos")) * F.col("lo_value") + (F.col("pos") - lo) * F.col("hi_value")
     exact = (lo == hi) | (F.col("lo_value") == F.col("hi_value"))
-    return picked.select("symbol", F.col("total").cast("long").alias("total"),
+    return picked.select(*by, F.col("total").cast("long").alias("total"),
                          F.when(exact, F.col("lo_value")).otherwise(mixed).alias("value"))
 
 

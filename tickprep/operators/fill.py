@@ -40,11 +40,11 @@ def place_on_grid(leg_bars: DataFrame, grid_days: DataFrame, spec: SessionSpec,
                     *BAR_FIELDS))
 
 
-def forward_fill(grid_bars: DataFrame, spec: SessionSpec, limit: int = FILL_LIMIT,
-                 scope: str = "grid") -> DataFrame:
-    """Per pair and slot with a real or copied bar of either leg, both legs side by side.
+def fill_offers(grid_bars: DataFrame, spec: SessionSpec, limit: int = FILL_LIMIT,
+                scope: str = "grid") -> DataFrame:
+    """Every bar at its own slot (``src``) and at the empty slots after it that it may fill.
 
-    ``legN_src`` is the slot of the bar shown for leg N (equal to ``slot`` when real).
+    A slot may get several offers from one leg; the one of the latest ``src`` counts.
     ``scope="grid"`` lets the fill run across nights, weekends and holidays as grid rows
     follow each other; ``scope="session"`` restarts it every day.
     """
@@ -65,15 +65,23 @@ def forward_fill(grid_bars: DataFrame, spec: SessionSpec, limit: int = FILL_LIMI
         reach = F.least(reach, F.lit(n - 1) - pos)
     offers = (grid_bars.withColumn("day_rank", day_rank).withColumn("reach", reach)
               .select("*", F.explode(F.sequence(F.lit(0), F.col("reach"))).alias("k")))
-    offers = offers.select("pair_id", "leg", F.col("slot").alias("src"),
-                           (F.col("slot") + F.col("k")).alias("slot"), *BAR_FIELDS)
+    return offers.select("pair_id", "leg", F.col("slot").alias("src"),
+                         (F.col("slot") + F.col("k")).alias("slot"), *BAR_FIELDS)
+
+
+def forward_fill(grid_bars: DataFrame, spec: SessionSpec, limit: int = FILL_LIMIT,
+                 scope: str = "grid") -> DataFrame:
+    """Per pair and slot with a real or copied bar of either leg, both legs side by side.
+
+    ``legN_src`` is the slot of the bar shown for leg N (equal to ``slot`` when real).
+    """
     aggs = []
     for leg in LEGS:
         mine = F.col("leg") == leg
         src = F.when(mine, F.col("src"))
         aggs.append(F.max(src).alias(f"leg{leg}_src"))
         aggs += [F.max_by(F.when(mine, F.col(f)), src).alias(f"leg{leg}_{f}") for f in BAR_FIELDS]
-    return offers.groupBy("pair_id", "slot").agg(*aggs)
+    return fill_offers(grid_bars, spec, limit, scope).groupBy("pair_id", "slot").agg(*aggs)
 
 
 def locate_slots(per_slot: DataFrame, grid_days: DataFrame, spec: SessionSpec,

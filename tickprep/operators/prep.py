@@ -34,7 +34,8 @@ class PairPrep:
     ``bars`` may hold bars of width ``strict_width`` built earlier (for example read back
     from a persisted table); day spans then come from the bars, which is exact for widths
     that divide a day, unless ``spans`` (``symbol, first_day, last_day``) is given.
-    ``raw`` may then be None, with ``info`` given.
+    ``raw`` may then be None, with ``info`` given.  ``closed_days`` (``day``) takes the place of
+    the market holiday calendar.
 
     With ``persist_dir`` the base bars (width ``strict_width``) are written there once and
     read back, so every later branch - spans, strict table, grid - reads bars instead of
@@ -47,7 +48,8 @@ class PairPrep:
                  strict_width: str = "1min", fill_limit: int = FILL_LIMIT,
                  fill_scope: str = "grid", accuracy: int | None = None,
                  info: FeedInfo | None = None, bars: DataFrame | None = None,
-                 spans: DataFrame | None = None, persist_dir: str | None = None):
+                 spans: DataFrame | None = None, persist_dir: str | None = None,
+                 closed_days: DataFrame | None = None):
         self.raw = raw
         self.pairs = pairs
         self.spec = spec
@@ -59,6 +61,7 @@ class PairPrep:
         self._bars = bars
         self._spans = spans
         self.persist_dir = persist_dir
+        self.closed_days = closed_days
         self.spark = pairs.sparkSession
 
     @cached_property
@@ -118,6 +121,8 @@ class PairPrep:
 
     @cached_property
     def holidays(self) -> DataFrame:
+        if self.closed_days is not None:
+            return self.closed_days.select("day").distinct()
         return feed_holidays(self.spark, self.info.first_year, self.info.last_year)
 
     @cached_property

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tickprep.functions.time import MS_PER_DAY
 from tickprep.operators import clean as C
 from tickprep.operators.profile import feed_info
+from tickprep.operators.spikes import mark_price_spikes
 from tickprep.plans.common import load
 from tickprep.schema import CLEAN_COLUMNS, TICK_COLUMNS
+from tickprep.session import run_dir
 
 # The day range of a range-limited load.
 RANGE_FIRST_DAY = "2024-01-08"
@@ -77,3 +79,14 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ticks ordered by symbol (binary string order) and time."""
     return clean_ticks(spark, data_dir).orderBy("symbol", "datetime_utc")
+
+
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean ticks with bad prints apart from the rest, and return the bad prints."""
+    raw = load(spark, data_dir, "ticks")
+    info = feed_info(raw)
+    marked = mark_price_spikes(C.clean_ticks(raw, info), info.symbols * info.span_days)
+    path = run_dir(spark, "price-spikes")
+    marked.write.partitionBy("spike").parquet(path)
+    spikes = spark.read.schema(marked.schema).parquet(path).where("spike")
+    return C.with_datetime(spikes, ["symbol", "datetime_utc", "bid", "ask", "day_median", "deviation"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickprep.operators import reports as R
 from tickprep.operators.fill import session_rows_with_datetime, with_fill_flags
+from tickprep.operators.lead_lag import lead_lag_profile as profile
 from tickprep.plans.common import pair_prep
 
 
@@ -74,3 +75,9 @@ def fidelity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = pair_prep(spark, data_dir)
     return R.readiness(prep.pair_ids(), prep.strict_keys(), with_fill_flags(prep.session))
+
+
+def lead_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of the legs' one-minute returns at shifts of up to five minutes."""
+    prep = pair_prep(spark, data_dir)
+    return profile(prep.strict_bars, prep.legs, prep.legs_bound)
