@@ -10,6 +10,7 @@ from tests.builders import EPOCH, ms, tick, ticks_df
 from tickprep.operators import clean as C
 from tickprep.plans import streams
 from tickprep.sources.tables import read_table
+from tickprep.streaming.bars import MinuteBars
 
 
 def land_in_two_parts(spark, data_dir: str, folder: str):
@@ -75,9 +76,27 @@ def test_minute_bar_stream_sets_late_quotes_aside(spark, tmp_dir):
     got = {r["datetime_utc"].strftime("%H:%M"): r for r in bars.collect()}
     assert sorted(got) == ["16:31", "16:32", "17:01"]
     assert (got["16:31"]["open"], got["16:31"]["close"], got["16:31"]["high"]) == (100.25, 102.25, 102.25)
-    from tickprep.streaming.bars import late_counts
+    assert [r["late_rows"] for r in MinuteBars(spark, f"{tmp_dir}/out").late_counts().collect()] == [1]
 
-    assert late_counts(spark, f"{tmp_dir}/out/late").collect()[0]["late_rows"] == 1
+
+def test_a_quote_stamped_ahead_closes_no_other_minute(spark, tmp_dir):
+    """Deliveries in turn: the second holds a quote five hours ahead of its arrival."""
+    t = ms("2024-01-02 16:31")
+    deliveries = [[tick("A", t, 100.0, 100.5, 1), tick("B", t, 50.0, 50.5, 2)],
+                  [tick("A", t + 5 * 3_600_000, 101.0, 101.5, 3, ingested_ms=t + 60_000)],
+                  [tick("A", t + 90_000, 102.0, 102.5, 4), tick("B", t + 100_000, 51.0, 51.5, 5)],
+                  [tick("B", t + 15 * 60_000, 52.0, 52.5, 6), tick("A", t, 100.0, 100.5, 1)]]
+    landing, closed = f"{tmp_dir}/landing", []
+    for rows in deliveries:
+        ticks_df(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        bars = streams.minute_bar_stream(spark, landing, f"{tmp_dir}/out")
+        closed.append(MinuteBars(spark, f"{tmp_dir}/out").closed().count())
+    assert closed == [0, 0, 0, 4]
+    assert sorted((r["symbol"], r["datetime_utc"].strftime("%H:%M")) for r in bars.collect()) == [
+        ("A", "16:31"), ("A", "16:32"), ("A", "21:31"), ("B", "16:31"), ("B", "16:32"), ("B", "16:46")]
+    # A redelivery after its minute has closed is set aside and changes nothing.
+    ticks_df(spark, deliveries[0]).coalesce(1).write.mode("append").parquet(landing)
+    assert streams.minute_bar_stream(spark, landing, f"{tmp_dir}/out").count() == 6
 
 
 def test_streamed_session_table_matches_batch_from_the_same_bars(spark, sf0001, tmp_dir):
@@ -99,7 +118,7 @@ def test_streamed_session_table_matches_batch_from_the_same_bars(spark, sf0001,
     streams.session_table_stream(spark, landing, pairs, out).count()
     move_part(f"{tmp_dir}/parts", "part2", landing)
     got = streams.session_table_stream(spark, landing, pairs, out)
-    bars = (spark.read.parquet(f"{out}/bars").withColumn("bar_ms", epoch_ms("datetime_utc"))
+    bars = (MinuteBars(spark, out).closed().withColumn("bar_ms", epoch_ms("datetime_utc"))
             .drop("datetime_utc"))
     want = session_rows_with_datetime(PairPrep(None, pairs, info=feed_info(raw), bars=bars).session)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

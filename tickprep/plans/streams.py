@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tickprep.plans.common import load
 from tickprep.session import run_dir, use_utc
 from tickprep.sources.tick_store import TickStore
-from tickprep.streaming import bars as SB
 from tickprep.streaming import dedup as SD
 from tickprep.streaming import session as SS
+from tickprep.streaming.bars import MinuteBars
 from tickprep.streaming.feed import read_feed_stream, run_available
 from tickprep.streaming.ingest import start_store_ingest
 
@@ -42,12 +42,9 @@ def dedup_stream(spark: SparkSession, folder: str, out: str, file_glob: str = "*
 def minute_bar_stream(spark: SparkSession, folder: str, out: str, file_glob: str = "*.parquet") -> DataFrame:
     """Minute bars of the feed files of ``folder``, minutes still open included."""
     use_utc(spark)
-    bars_q, late_q = SB.start_minute_bars(read_feed_stream(spark, folder, file_glob), f"{out}/bars",
-                                          f"{out}/late", f"{out}/checkpoint")
-    run_available(bars_q)
-    run_available(late_q)
-    return SB.finish_open_minutes(spark, f"{folder}/{file_glob}", f"{out}/bars",
-                                  SB.last_watermark_ms(bars_q))
+    target = MinuteBars(spark, out)
+    run_available(target.start(read_feed_stream(spark, folder, file_glob), f"{out}/checkpoint/bars"))
+    return target.closed().unionByName(target.open())
 
 
 def stream_ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +59,6 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return minute_bar_stream(spark, data_dir, run_dir(spark, "stream-bars"), FEED_FILE)
 
 
-
-
 def session_table_stream(spark: SparkSession, folder: str, pairs: DataFrame, out: str,
                          file_glob: str = "*.parquet") -> DataFrame:
     """Stream the feed into minute bars, and the bars into every pair's session table."""

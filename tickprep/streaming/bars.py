@@ -1,27 +1,29 @@
-"""Streaming one-minute bars from quotes arriving at most ten minutes after their time.
-
-A quote is late when its arrival (``ingested_at``) exceeds its event time (``time_msc``)
-by more than the allowed delay; late quotes go to a side store, partitioned by symbol and
-day, and are counted from there.  On-time valid quotes are grouped per symbol and event
-minute under a watermark of the same delay.  Since the feed arrives in delivery order,
-no on-time quote is older than the watermark, and a minute is emitted once - in append
-mode - when the watermark passes its end, i.e. when it can no longer change.  Within the
-minute the quotes are reduced to the highest ``seq`` per millisecond and to the bar with
-built-in higher-order functions; a minute's state is bounded by its quotes.
+"""Streaming one-minute bars, closed by the clock of arrival.
+
+A quote is late when it arrives (``ingested_at``) more than the allowed delay after its event
+time (``time_msc``); late quotes are set aside and counted per symbol and day.  The feed is in
+order of arrival, so once a quote has arrived later than a minute's end plus the delay, nothing
+but late quotes can still fall into that minute, and its bar is final.  Only arrival moves this
+clock: a quote stamped ahead of its arrival waits in its own minute and closes no other.
+
+Each micro-batch joins its quotes with those of the minutes still open, builds the bars of the
+minutes that are over, and hands the rest to the next batch.  Everything it writes goes to
+folders of its batch number, so a batch repeated after a stop replaces its own output.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickprep.functions.quotes import is_valid_quote
-from tickprep.functions.time import MS_PER_MINUTE, utc_date, utc_timestamp
+from tickprep.functions.time import MS_PER_MINUTE, bucket_start, utc_timestamp
+from tickprep.operators.bars import ohlc_bars
+from tickprep.operators.clean import keep_last, with_spread
 from tickprep.schema import BAR_COLUMNS, STORE
+from tickprep.sources.store import store_rows
 
 ALLOWED_DELAY_MS = 10 * MS_PER_MINUTE
 
@@ -32,102 +34,84 @@ BARS = T.StructType([
     T.StructField("bid", T.DoubleType()), T.StructField("ask", T.DoubleType()),
     T.StructField("spread", T.DoubleType()),
 ])
-
-
-def lateness_ms() -> Column:
-    return (F.unix_micros("ingested_at") - F.col("time_msc") * 1000) / 1000
+OPEN_QUOTES = "symbol string, time_msc long, bid double, ask double, seq long"
+CLOCK = "arrived_ms long"
+START = -1  # the empty batch before the first
+LATE_COUNTS = "symbol string, day date, late_rows long"
 
 
 def is_late(delay_ms: int = ALLOWED_DELAY_MS) -> Column:
-    return lateness_ms() > delay_ms
-
-
-def bar_from_quotes(quotes: Column) -> list[Column]:
-    """Bar fields from an array of ``struct(time_msc, seq, bid, ask)`` of one minute.
-
-    The array is sorted by time and delivery, reduced to the last delivery of each
-    millisecond, and folded into open/high/low/close of the mid, the last bid and ask and
-    the widest spread.
-    """
-    ordered = F.array_sort(quotes)
-    n = F.size(ordered)
-    last_of_ms = F.filter(ordered, lambda q, i: (i == n - 1)
-                          | (F.get(ordered, i + 1)["time_msc"] != q["time_msc"]))
-    mids = F.transform(last_of_ms, lambda q: (q["bid"] + q["ask"]) / 2)
-    first, last = F.get(last_of_ms, 0), F.get(last_of_ms, F.size(last_of_ms) - 1)
-    return [((first["bid"] + first["ask"]) / 2).alias("open"),
-            F.array_max(mids).alias("high"), F.array_min(mids).alias("low"),
-            ((last["bid"] + last["ask"]) / 2).alias("close"),
-            last["bid"].alias("bid"), last["ask"].alias("ask"),
-            F.array_max(F.transform(last_of_ms, lambda q: q["ask"] - q["bid"])).alias("spread")]
-
-
-def minute_bars(quotes: DataFrame, event_time: str = "event_ts") -> DataFrame:
-    """Group quotes per symbol and minute and build the bars (batch or streaming)."""
-    grouped = (quotes.groupBy("symbol", F.window(event_time, "1 minute"))
-               .agg(F.collect_list(F.struct("time_msc", "seq", "bid", "ask")).alias("quotes")))
-    return grouped.select("symbol", F.col("window.start").alias("datetime_utc"),
-                          *bar_from_quotes(F.col("quotes")))
-
-
-def on_time_quotes(feed: DataFrame, delay_ms: int = ALLOWED_DELAY_MS) -> DataFrame:
-    return (feed.where(~is_late(delay_ms) & is_valid_quote())
-            .withColumn("event_ts", utc_timestamp("time_msc")))
-
-
-def start_minute_bars(feed: DataFrame, bars_path: str, late_path: str, checkpoint: str,
-                      delay_ms: int = ALLOWED_DELAY_MS, available_now: bool = True,
-                      interval: str = "1 minute") -> tuple[StreamingQuery, StreamingQuery]:
-    """Start the bar stream and the late-quote side output; returns both queries."""
-    delay = f"{delay_ms // 1000} seconds"
-    bars = minute_bars(on_time_quotes(feed, delay_ms).withWatermark("event_ts", delay))
-    late = (feed.where(is_late(delay_ms))
-            .withColumn("day", utc_date("time_msc"))
-            .withColumn("time", F.timestamp_seconds("time")))
-
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-
-    bar_query = trigger(bars.writeStream.format("parquet").outputMode("append")
-                        .option("path", bars_path).option("checkpointLocation", f"{checkpoint}/bars")).start()
-    late_query = trigger(late.writeStream.format("parquet").outputMode("append")
-                         .partitionBy("symbol", "day")
-                         .option("path", late_path).option("checkpointLocation", f"{checkpoint}/late")).start()
-    return bar_query, late_query
-
-
-def late_counts(spark: SparkSession, late_path: str) -> DataFrame:
-    """Late quotes set aside, per symbol and day."""
-    return (spark.read.schema(STORE).parquet(late_path)
-            .groupBy("symbol", "day").agg(F.count("*").alias("late_rows")))
-
-
-def last_watermark_ms(query: StreamingQuery) -> int | None:
-    """The watermark in force during the query's last batch that read data."""
-    for progress in reversed(query.recentProgress or []):
-        wm = (progress.get("eventTime") or {}).get("watermark")
-        if progress.get("numInputRows", 0) > 0 and wm:
-            ts = dt.datetime.fromisoformat(wm.replace("Z", "+00:00"))
-            return int(ts.timestamp() * 1000)
-    return None
-
-
-def finish_open_minutes(spark: SparkSession, feed_path: str, bars_path: str,
-                        since_ms: int | None, delay_ms: int = ALLOWED_DELAY_MS) -> DataFrame:
-    """Every bar of a finished feed: the emitted bars plus those of minutes still open.
-
-    When a feed ends, the minutes after the last watermark stay open.  They are built in
-    batch from the feed's quotes since ``since_ms`` minus one minute (a pushed-down range
-    on ``time_msc``), leaving out minutes the stream has already emitted.
-    """
-    from tickprep.schema import TICKS
-
-    emitted = spark.read.schema(BARS).parquet(bars_path)
-    feed = spark.read.schema(TICKS).parquet(feed_path)
-    if since_ms is not None:
-        feed = feed.where(F.col("time_msc") >= since_ms - MS_PER_MINUTE)
-    rest = (minute_bars(on_time_quotes(feed, delay_ms))
-            .join(emitted.select("symbol", "datetime_utc"), ["symbol", "datetime_utc"], "left_anti"))
-    return emitted.unionByName(rest.select(*BAR_COLUMNS))
-
-
+    return F.unix_micros("ingested_at") - F.col("time_msc") * 1000 > delay_ms * 1000
+
+
+def minute_bars(quotes: DataFrame) -> DataFrame:
+    """Bars of valid quotes, of which the last delivered counts in each millisecond."""
+    bars = ohlc_bars(with_spread(keep_last(quotes)))
+    return bars.withColumn("datetime_utc", utc_timestamp("bar_ms")).select(*BAR_COLUMNS)
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What all batches wrote under ``path``."""
+    return spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
+class MinuteBars:
+    """The bar stream's tables under ``out``: ``bars``, ``late``, ``late_counts`` and ``state``."""
+
+    def __init__(self, spark: SparkSession, out: str, delay_ms: int = ALLOWED_DELAY_MS):
+        self.spark, self.out, self.delay_ms = spark, out.rstrip("/"), delay_ms
+        for name, schema in (("bars", BARS), ("late", STORE), ("late_counts", LATE_COUNTS),
+                             ("state/quotes", OPEN_QUOTES), ("state/clock", CLOCK)):
+            spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{self.out}/{name}/batch={START}")
+
+    def _write(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.out}/{name}/batch={batch_id}")
+
+    def _state(self, name: str, schema: str, batch_id: int) -> DataFrame:
+        """What a batch left for the next one."""
+        return self.spark.read.schema(schema).parquet(f"{self.out}/state/{name}/batch={batch_id}")
+
+    def _clock(self, batch_id: int) -> int:
+        """The latest arrival up to the end of a batch."""
+        return self._state("clock", CLOCK, batch_id).agg(F.max("arrived_ms")).first()[0] or 0
+
+    def _over(self, clock: int) -> Column:
+        return bucket_start("time_msc", MS_PER_MINUTE) + MS_PER_MINUTE + self.delay_ms < clock
+
+    def update(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch of the feed.
+
+        A quote whose minute an earlier batch has closed, such as a redelivery, is late too.
+        """
+        before = self._clock(batch_id - 1)
+        aside = is_late(self.delay_ms) | self._over(before)
+        late = store_rows(batch.where(aside))
+        self._write(late, "late", batch_id)
+        self._write(late.groupBy("symbol", "day").agg(F.count("*").alias("late_rows")), "late_counts", batch_id)
+        arrived = batch.agg(F.greatest(F.max(F.unix_millis("ingested_at")), F.lit(before)).alias("arrived_ms"))
+        self._write(arrived, "state/clock", batch_id)
+        over = self._over(self._clock(batch_id))
+        quotes = (batch.where(~aside & is_valid_quote()).select("symbol", "time_msc", "bid", "ask", "seq")
+                  .unionByName(self._state("quotes", OPEN_QUOTES, batch_id - 1)))
+        self._write(minute_bars(quotes.where(over)), "bars", batch_id)
+        self._write(quotes.where(~over), "state/quotes", batch_id)
+
+    def closed(self) -> DataFrame:
+        """The final bars so far."""
+        return read_batches(self.spark, f"{self.out}/bars", BARS)
+
+    def open(self) -> DataFrame:
+        """Bars of the minutes still open, as they stand."""
+        batches = self.spark.read.schema(f"{CLOCK}, batch long").parquet(f"{self.out}/state/clock")
+        return minute_bars(self._state("quotes", OPEN_QUOTES, batches.agg(F.max("batch")).first()[0]))
+
+    def late_counts(self) -> DataFrame:
+        """Late quotes set aside, per symbol and day."""
+        return (read_batches(self.spark, f"{self.out}/late_counts", LATE_COUNTS)
+                .groupBy("symbol", "day").agg(F.sum("late_rows").alias("late_rows")))
+
+    def start(self, feed: DataFrame, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+        """Start building bars from a feed stream."""
+        writer = feed.writeStream.foreachBatch(self.update).option("checkpointLocation", checkpoint)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
+        return writer.start()

@@ -32,7 +32,7 @@ from tickprep.operators.pairs import pair_legs
 from tickprep.operators.prep import PairPrep
 from tickprep.operators.profile import FeedInfo
 from tickprep.schema import BAR_FIELDS, PAIR_BAR_COLUMNS
-from tickprep.streaming.bars import BARS
+from tickprep.streaming.bars import BARS, read_batches
 
 BAR_DAYS = "symbol string, day date"
 SESSION_TABLE = ", ".join(
@@ -76,7 +76,7 @@ def rebuild_days(spark: SparkSession, bars_path: str, pairs: DataFrame, touched:
     start = (grid.groupBy("pair_id").agg(F.coalesce(day_before, F.min("since")).alias("start"))
              .agg(F.min("start")).first()[0])
     if start is not None:
-        recent = (spark.read.schema(BARS).parquet(bars_path)
+        recent = (read_batches(spark, bars_path, BARS)
                   .where(F.col("datetime_utc") >= F.timestamp_millis(F.lit(_midnight_ms(start))))
                   .withColumn("bar_ms", epoch_ms("datetime_utc")).drop("datetime_utc"))
         prep = PairPrep(None, todo, info=info, bars=recent, spans=spans)
@@ -101,7 +101,7 @@ def start_session_updates(spark: SparkSession, bars_path: str, pairs: DataFrame,
     bar_days = f"{table}_bar_days"
     spark.createDataFrame([], SESSION_TABLE).write.mode("ignore").partitionBy("pair_id", "day").parquet(table)
     spark.createDataFrame([], BAR_DAYS).write.mode("ignore").parquet(bar_days)
-    bars = spark.readStream.schema(BARS).parquet(bars_path)
+    bars = spark.readStream.schema(BARS).option("recursiveFileLookup", "true").parquet(bars_path)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         rebuild_days(spark, bars_path, pairs, batch.select("symbol", "datetime_utc"), table, bar_days)
