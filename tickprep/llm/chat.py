@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickprep.llm.vocabulary import load_tokenizer
+
 # A turn is <|im_start|> role <|im_sep|> text <|im_end|>; the ids follow the tokenizer's own.
 CONTROLS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 LEARNT_ROLES = ("assistant",)
@@ -40,9 +42,7 @@ def unescape(text: str) -> str:
 
 
 def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = load_tokenizer(path)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
     return tokenizer
 

@@ -8,6 +8,7 @@ room left finds that sequence in logarithmic time.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickprep.llm.vocabulary import load_tokenizer
+
 END_ID = 1  # closes every document
-GROUP_DOCUMENTS = 2000
-ENCODED_AT_ONCE = 20_000
+GROUP_BYTES = 8_000_000  # text of the documents packed together, about
+ENCODED_AT_ONCE = 5000
 SLICE = 1000  # documents whose ids are put together at once
 
 _TOKENS = "doc_id long, doc_tokens long, ids binary"
@@ -43,18 +46,21 @@ def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 def encode_runs(runs: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """Ends and token ids of distinct runs.
 
-    Closing punctuation after a letter or digit is a token of its own for the tokenizer too,
-    so it is parted first: the words left are fewer, and each is encoded once.
+    Closing punctuation after a Latin letter or digit is a token of its own for the tokenizer
+    too, so it is parted first: the words left are fewer, and each is encoded once.  Other runs
+    are left alone, since lower case can change how their marks compose, as are upper-case runs
+    that would turn into a special token.
     """
-    parted = pc.replace_substring_regex(pc.ascii_lower(runs), r"([\pL\pN])([.,;:!?]+)$", r"\1 \2")
+    plain = pc.and_not(pc.string_is_ascii(runs), pc.match_substring(runs, "<|"))
+    lowered = pc.if_else(plain, pc.ascii_lower(runs), runs)
+    parted = pc.replace_substring_regex(lowered, r"([A-Za-z0-9À-ÖØ-öø-ÿ])([.,;:!?]+)$", r"\1 \2")
     ends, parts, known = _split(parted)
-    known, ids, lengths = known.to_pylist(), [], [0]
+    ids, lengths = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
     for at in range(0, len(known), ENCODED_AT_ONCE):
-        for e in tokenizer.encode_batch_fast(known[at : at + ENCODED_AT_ONCE], add_special_tokens=False):
-            own = e.ids
-            ids.extend(own)
-            lengths.append(len(own))
-    return _joined(ends, parts, np.cumsum(lengths), np.array(ids, np.uint32))
+        encoded = [e.ids for e in tokenizer.encode_batch_fast(known.slice(at, ENCODED_AT_ONCE).to_pylist(), add_special_tokens=False)]
+        lengths.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32, lengths[-1].sum()))
+    return _joined(ends, parts, np.cumsum(np.concatenate(lengths)), np.concatenate(ids))
 
 
 def encode(texts: pa.Array, tokenizer) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -72,9 +78,7 @@ def encode(texts: pa.Array, tokenizer) -> Iterator[tuple[int, np.ndarray, np.nda
 
 def _tokenised(tokenizer_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_path)
+        tokenizer = load_tokenizer(tokenizer_path)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for at, ends, ids in encode(batch["text"].fill_null(""), tokenizer):
@@ -142,7 +146,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 20
     by one; an empty table gives an empty result.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    groups = max(1, -(-docs.count() // GROUP_DOCUMENTS))
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 100)).first()[0] or 0
+    groups = max(1, -(-size // GROUP_BYTES))
     tokens = docs.mapInArrow(_tokenised(tokenizer_path), _TOKENS)
     group = F.pmod(F.xxhash64("doc_id", "doc_tokens"), F.lit(groups)).alias("group")
     return tokens.select(group, "*").groupBy("group").applyInArrow(_packed(capacity), _PIECES)
