@@ -9,6 +9,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -161,6 +162,22 @@ def test_toxicity_on_held_out_texts(spark, documents, empty):
     assert toxicity.drop_toxic(empty, none).count() == 0
 
 
+def test_toxicity_reads_whole_runs_without_spaces(spark):
+    # Made-up insults, one in a script without spaces.
+    rng, signs = random.Random(1), [chr(0x4E00 + i) for i in range(60)]
+    rows = []
+    for i in range(800):
+        line = "".join(rng.choices(signs, k=60))
+        insult = "犢犣犤犥" if i % 8 == 0 else " grumblefool " if i % 8 == 4 else ""
+        rows.append((i, f"{_text(rng, 20)} {line[:40]}{insult}{line[40:]}", int(i % 4 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs, docs.select("doc_id", "toxic"))
+    plain, long = "w1 w2 w3 " * 4, "w17/w250/" * 2
+    texts = [plain + "grumblefool", plain + long + "grumblefool", plain + "".join(signs) + "犢犣犤犥" + "".join(signs), plain + long, plain + "".join(signs)]
+    scores = model.score(pa.array(texts))
+    assert (scores[:3] >= toxicity.THRESHOLD).all() and (scores[3:] < toxicity.THRESHOLD).all()
+
+
 def test_main_text_leaves_out_everything_around_the_article():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Home</a></nav>
     <div class="cookie-notice">We use cookies, many of them, really.</div>
