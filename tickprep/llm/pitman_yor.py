@@ -62,8 +62,8 @@ def _blocked(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
     A row per bucket lists the block's words by hash, for how many depths each is held
     (``depths``), and by how many documents to learn from at each depth (``holders``).  It also
-    lists how many words follow each (``widths``) and which, by half their hash
-    (``followers``).  Such a pair has ``places`` entries: how often the document held the
+    lists how many words follow each (``widths``) and which, by the difference of half their
+    hashes (``followers``).  Such a pair has ``places`` entries: how often the document held the
     follower ``earlier``, and how often that was ``seen``.
     """
     schema = pa.schema([("block", pa.int64()), ("bucket", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
@@ -94,7 +94,7 @@ def _blocked(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
             entries, seen = np.unique(pair[learn] * deepest + depth[learn], return_counts=True)
             places = np.bincount(entries // deepest, minlength=len(pairs))
             widths = np.bincount(pairs // len(order), minlength=len(order))
-            followers = keys.astype(np.uint32)[pairs % len(order)]
+            followers = (keys >> np.uint64(32)).astype(np.uint32)[pairs % len(order)]
             bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
             cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])).tolist() + [len(keys)]
             held_to, pairs_to, places_to = (np.append(0, np.cumsum(x)) for x in (depths, widths, places))
@@ -104,7 +104,7 @@ def _blocked(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 yield pa.RecordBatch.from_pylist([{
                     "block": block, "bucket": int(bucket[a]), "keys": _packed(keys[words]),
                     "depths": _packed(depths[words].astype(np.int32)), "holders": _packed(holders[held_to[a]:held_to[b]]),
-                    "widths": _packed(widths[words].astype(np.int32)), "followers": _packed(followers[own]),
+                    "widths": _packed(widths[words].astype(np.int32)), "followers": _packed(np.diff(followers[own], prepend=np.uint32(0))),
                     "places": _packed(places[own].astype(np.int32)), "earlier": _packed((entries[at] % deepest).astype(np.int32)),
                     "seen": _packed(seen[at].astype(np.int32))}], schema)
     return run
@@ -129,12 +129,26 @@ def _earlier(doc: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Compressed bytes, so that shuffles stay small."""
-    return values.nbytes.to_bytes(8, "little") + pa.compress(values.tobytes(), "zstd", asbytes=True)
+    """Compressed bytes, so that shuffles stay small.  Bytes of equal weight stand together, as
+    the upper ones of small numbers are alike."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return values.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
 def _array(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
-    return [np.frombuffer(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd"), kind) for x in column.to_pylist()]
+    width = np.dtype(kind).itemsize
+    planes = (np.frombuffer(pa.decompress(x[8:], int.from_bytes(x[:8], "little"), "zstd"), np.uint8) for x in column.to_pylist())
+    return [np.ascontiguousarray(p.reshape(width, -1).T).view(kind).ravel() for p in planes]
+
+
+def _coded(chances: np.ndarray) -> np.ndarray:
+    """Probabilities in 16 bits on a logarithmic scale, to within 0.02 percent; 0 stays 0."""
+    with np.errstate(divide="ignore"):
+        return np.where(chances > 0, np.clip(np.round(65535 + 2047 * np.log2(chances)), 1, 65535), 0).astype(np.uint16)
+
+
+def _decoded(codes: np.ndarray) -> np.ndarray:
+    return np.where(codes > 0, 2.0 ** ((codes.astype(np.float64) - 65535) / 2047), 0.0)
 
 
 def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
@@ -246,25 +260,25 @@ def sample_contexts(context: np.ndarray, word: np.ndarray, place: np.ndarray, ea
 
 
 def _followed(table: pa.Table, place: np.ndarray, seed: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """For the words of a bucket as contexts: the own probability of every block's pairs, and the
+    """For the words of a bucket as contexts: the own probability (coded) of every block's pairs, and the
     weight of the corpus restaurant per context.  ``place`` numbers the words of all blocks."""
-    by_block = _array(table["followers"], np.uint32)
+    by_block = [np.cumsum(x, dtype=np.uint32) for x in _array(table["followers"], np.uint32)]
     context = np.repeat(place, np.concatenate(_array(table["widths"], np.int32)))
     words, word = np.unique(np.concatenate(by_block), return_inverse=True)
     pairs, at = np.unique(context * len(words) + word, return_inverse=True)
     entry = np.repeat(at, np.concatenate(_array(table["places"], np.int32)))
     earlier, seen = (np.concatenate(_array(table[n], np.int32)) for n in ("earlier", "seen"))
     own, back = sample_contexts(pairs // len(words), pairs % len(words), entry, earlier, seen, seed)
-    return np.split(own.astype(np.float32)[at], np.cumsum([len(x) for x in by_block])[:-1]), back
+    return np.split(_coded(own)[at], np.cumsum([len(x) for x in by_block])[:-1]), back
 
 
 def _scored(tokens: int, words: int) -> Callable[..., pa.Table]:
     """Score the documents of a block from the chances and counts of its words and pairs."""
     def run(key: tuple[pa.Scalar, ...], block: pa.Table, found: pa.Table) -> pa.Table:
         found = found.sort_by("bucket")
-        chance, back = (np.concatenate(_array(found[n], np.float64)) for n in ("chances", "backs"))
+        chance, back = (_decoded(np.concatenate(_array(found[n], np.uint16))) for n in ("chances", "backs"))
         count = np.concatenate(_array(found["counts"], np.int64))
-        own = np.concatenate(_array(found["own"], np.float32))
+        own = _decoded(np.concatenate(_array(found["own"], np.uint16)))
         ends, text = _array(block["ends"], np.int64)[0], _array(block["text"], np.int32)[0]
         length = np.diff(np.append(0, ends))
         doc, word, pair, pairs = _by_word(ends, text, len(chance))
@@ -331,7 +345,7 @@ def score_language(documents: DataFrame, learn: Column) -> DataFrame:
         at = [np.searchsorted(keys, own) for own in by_block]
         own, back = _followed(table, np.searchsorted(keys, np.concatenate(by_block)), key[0].as_py())
         return pa.table({"block": table["block"], "bucket": table["bucket"], "own": [_packed(x) for x in own]} | {
-            name: [_packed(values[i]) for i in at] for name, values in (("chances", chances), ("counts", counts), ("backs", back))})
+            name: [_packed(values[i]) for i in at] for name, values in (("chances", _coded(chances)), ("counts", counts), ("backs", _coded(back)))})
 
     found = by_word.groupBy("bucket").applyInArrow(
         looked_up, "block long, bucket int, own binary, chances binary, counts binary, backs binary")
