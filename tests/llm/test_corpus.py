@@ -6,6 +6,7 @@ import math
 import os
 import random
 import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -198,6 +199,25 @@ def test_main_text_keeps_what_stands_beside_the_longest_part():
     assert main_text.extract_main_text(f"<body><div>{inner}{links}</div></body>").split("\n") == lines
 
 
+def test_main_text_keeps_articles_in_unusual_frames(spark):
+    prose = "<p>" + "A sentence of the article, long enough to count. " * 5 + "</p>"
+    article = f"""<div id="content"><h1>Title</h1>{prose * 4}</div>"""
+    for page in (f"<body><form action='/'>{article}<input type=hidden></form></body>",
+                 f"<form id=aspnet><article>{article}<form>Your address</form></article></form>"):
+        lines = main_text.extract_main_text(page).split("\n")
+        assert lines[0] == "Title" and len(lines) == 5
+    page = f"""<article><section id="related-work"><h2 id="social-history">Before</h2>{prose}</section>{prose}
+    <section id="comments">{prose}</section><div class="related posts">More</div></article>"""
+    assert len(main_text.extract_main_text(page).split("\n")) == 3
+    deep = "<div>" * 100_000 + "deep text, deep down" + "</div>" * 100_000
+    started = time.perf_counter()
+    assert main_text.extract_main_text(deep) == "deep text, deep down"
+    assert time.perf_counter() - started < 5
+    pages = spark.createDataFrame([(1, "u", None), (2, None, ""), (3, "v", prose)], "page_id long, url string, html string")
+    assert [r.n_chars > 0 for r in main_text.main_texts(pages).orderBy("page_id").collect()] == [False, False, True]
+    assert main_text.main_texts(pages.limit(0)).count() == 0
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, documents, empty):
     rng = random.Random(3)
     docs = spark.createDataFrame([(i, " ".join(rng.choices(WORDS[i % 4 * 100 : i % 4 * 100 + 100], k=200))) for i in range(400)],

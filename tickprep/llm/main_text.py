@@ -22,7 +22,7 @@ _TOKEN = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>"
     r"|<[!?/][^>]*>?|(?P<text>[^<]+|<)", re.S)
 _RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in ("script", "style", "noscript", "textarea", "template", "title", "iframe")}
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
@@ -31,13 +31,13 @@ _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr
 _CLOSE_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
                      "nav ol p pre section table ul".split())
 _SCOPES = frozenset("article aside body div main section table td th ul ol dl blockquote".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that never hold the article, and words in class, id or role that mark them.
-_ASIDE = frozenset("nav footer aside form head button select dialog menu".split())
+_ASIDE = frozenset("nav footer aside head button select dialog menu".split())
 _ASIDE_NAMES = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies "
                          "consent disqus footer header masthead menu modal nav navbar navigation newsletter notice pagination "
                          "popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("p pre blockquote ul ol dl".split())
 
 SIBLING_SHARE = 0.2
@@ -46,10 +46,12 @@ SIBLING_LINKS = 0.3  # most of its text that may be links
 
 
 class _Node:
-    __slots__ = ("aside", "chars", "links", "parent", "points", "tag")
+    __slots__ = ("article", "aside", "chars", "form", "links", "parent", "points", "tag")
 
     def __init__(self, tag: str, parent: _Node | None, aside: bool):
         self.tag, self.parent, self.aside = tag, parent, aside
+        self.article = tag in ("article", "main") or (parent is not None and parent.article)
+        self.form: _Node | None = self if tag == "form" else parent and parent.form
         self.points = self.chars = self.links = 0.0
 
 
@@ -58,20 +60,22 @@ def _is_aside(tag: str, attrs: str, parent: _Node) -> bool:
         return True
     if tag == "header":  # an article's own header holds its title
         node: _Node | None = parent
-        while node is not None and node.tag != "article":
+        while node is not None and node.article and node.tag != "article":
             node = node.parent
-        return node is None
-    if attrs and tag not in ("html", "body", "article", "main"):
+        return node is None or not node.article
+    if attrs and tag not in ("html", "body", "article", "main") and tag not in _HEADINGS:
         for found in _NAMES.finditer(attrs):
-            value = found[1] or found[2] or found[3] or ""
-            if not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower())):
-                return True
+            words = set(re.findall(r"[a-z]+", (found[2] or found[3] or found[4] or "").lower()))
+            # Within an article an id is often its heading's text, such as "related-work".
+            if words <= _ASIDE_NAMES if parent.article and found[1].lower() == "id" else words & _ASIDE_NAMES:
+                return bool(words)
     return False
 
 
 def _blocks(page: str) -> list[tuple[_Node, str]]:
     """Text blocks in page order with the element each lies in, asides left out."""
     node = _Node("", None, False)
+    nodes = [node]
     blocks: list[tuple[_Node, str]] = []
     parts: list[str] = []
     linked = links = 0
@@ -86,12 +90,12 @@ def _blocks(page: str) -> list[tuple[_Node, str]]:
             points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - share)
             up, weight = node, 1.0
             passes_on = up.tag in ("p", "pre", "li", "h1", "h2", "h3", "h4", "h5", "h6") and up.parent is not None
-            while up is not None:
-                if weight >= 0.25 and not (passes_on and up is node):
+            node.chars += len(text)
+            node.links += share * len(text)
+            while up is not None and weight >= 0.25:
+                if not (passes_on and up is node):
                     up.points += points * weight
                     weight /= 2
-                up.chars += len(text)
-                up.links += share * len(text)
                 up = up.parent
         linked = 0
 
@@ -142,8 +146,13 @@ def _blocks(page: str) -> list[tuple[_Node, str]]:
         links = 0
         if tag not in _VOID:
             node = _Node(tag, node, node.aside or _is_aside(tag, token["attrs"], node))
+            nodes.append(node)
     close_block()
-    return blocks
+    for inner in reversed(nodes[1:]):  # parents come before their children
+        inner.parent.chars += inner.chars
+        inner.parent.links += inner.links
+    # A form around most of the page is part of its frame; others are asides.
+    return [(n, text) for n, text in blocks if n.form is None or 2 * n.form.chars > nodes[0].chars]
 
 
 def extract_main_text(page: str) -> str:
@@ -171,13 +180,20 @@ def extract_main_text(page: str) -> str:
                     kept.add(n)
                 elif n.tag in _HEADINGS and few_links:
                     headings.add(n)
+    within = {None: False} | dict.fromkeys(kept, True)
+
+    def is_kept(node: _Node) -> bool:
+        path, up = [], node
+        while up not in within:
+            path.append(up)
+            up = up.parent
+        within.update(dict.fromkeys(path, within[up]))
+        return within[up]
+
     lines: list[str] = []
     leads = False  # whether the block after this one is kept
     for node, text in reversed(blocks):
-        up = node
-        while up is not None and up not in kept:
-            up = up.parent
-        leads = up is not None or (leads and node in headings)
+        leads = is_kept(node) or (leads and node in headings)
         if leads:
             lines.append(text)
     return "\n".join(reversed(lines))
