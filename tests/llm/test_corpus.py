@@ -263,6 +263,18 @@ def test_top_products_are_exact(embeddings):
     assert impact_search.top_products(table.limit(0)).count() == 0
 
 
+def test_top_products_of_large_components_are_exact():
+    draw = np.random.default_rng(6)
+    for size in (300, 100_000):
+        centre = draw.integers(-size, size, 32)
+        vectors = centre + draw.integers(-3, 4, (3000, 32))  # alike, so that scores nearly tie
+        at, entry, scores = impact_search.search_postings(impact_search.build_postings(vectors), vectors[:40], 5)
+        for q in range(40):
+            exact = vectors @ vectors[q]
+            last = np.sort(exact)[-5]
+            assert set(entry[at == q]) == set(np.flatnonzero(exact >= last)) and (scores[at == q] == exact[entry[at == q]]).all()
+
+
 def test_neighbours_recall(embeddings):
     vectors, table = embeddings
     points = {i: v for i, v in _usable(vectors).items() if v.any()}

@@ -18,6 +18,7 @@ from tickprep.llm.vectors import Arrays, finite, search_shards
 SCALE = 256
 STEP = 4  # width of a size class
 QUERIES = 256  # queries scored together
+ROUNDING = 1e-7
 FEW = 16  # possible members per place, on average, at which exact scoring starts
 
 
@@ -43,7 +44,7 @@ def build_postings(vectors: np.ndarray) -> Arrays:
         left = left + np.where(counted, off**2 - vectors.astype(np.float64) ** 2, 0).sum(1)
         gone.append(np.sqrt(np.maximum(left, 0)))
     return {"vectors": vectors, "entries": entry.astype(np.int32), "starts": np.append(starts, len(entry)),
-            "dims": dim[starts], "values": (sign * (size * STEP + (STEP - 1) / 2))[starts].astype(np.float32),
+            "dims": dim[starts], "values": (sign * (size * STEP + (STEP - 1) / 2))[starts],
             "classes": size[starts], "missing": np.array(gone).reshape(len(classes), len(vectors))}
 
 
@@ -58,11 +59,12 @@ def _possible(scores: np.ndarray, slack: np.ndarray, k: int) -> np.ndarray:
 def search_postings(index: Arrays, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The exact ``k`` best entries per query, ties at the last place included."""
     vectors, out = index["vectors"], ([], [], [])
+    longest = np.sqrt((vectors.astype(np.float64) ** 2).sum(1)).max(initial=0)
     ends = np.flatnonzero(np.append(np.diff(index["classes"]) != 0, True)) if len(index["classes"]) else []
     for at in range(0, len(queries), QUERIES):
-        q = queries[at : at + QUERIES].astype(np.float32).T
-        lengths = np.sqrt((q.astype(np.float64) ** 2).sum(0))
-        scores, segment = np.zeros((len(vectors), q.shape[1]), np.float32), 0
+        q = queries[at : at + QUERIES].astype(np.float64).T
+        lengths = np.sqrt((q ** 2).sum(0))
+        scores, segment = np.zeros((len(vectors), q.shape[1])), 0
         possible = np.ones(scores.shape, bool)
         for c, end in enumerate(ends):
             for s in range(segment, end + 1):
@@ -71,8 +73,8 @@ def search_postings(index: Arrays, queries: np.ndarray, k: int) -> tuple[np.ndar
             segment = end + 1
             missing = index["missing"][c]
             if c == len(ends) - 1 or missing.mean() < 0.1 * index["missing"][0].mean():
-                rounding = 1e-4 * lengths.max() * (1 + missing.max())
-                possible = _possible(scores, missing[:, None] * lengths + rounding, k)
+                # Sums of doubles are off by far less than this share of the lengths.
+                possible = _possible(scores, (missing + ROUNDING * longest)[:, None] * lengths, k)
                 if possible.sum() <= FEW * k * q.shape[1]:
                     break
         column, entry = np.nonzero(possible.T)
