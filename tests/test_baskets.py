@@ -11,6 +11,7 @@ from tests.builders import bar_ticks, ms, pairs_df, tick, ticks_df
 from tickprep.operators.baskets import basket_members, sync_baskets, wide_basket
 from tickprep.operators.clean import keep_last, with_spread
 from tickprep.operators.bars import ohlc_bars
+from tickprep.operators.discovery import discover_pairs
 from tickprep.operators.lead_lag import lead_lag_profile
 from tickprep.operators.pairs import pair_legs
 from tickprep.operators.prep import PairPrep
@@ -90,3 +91,17 @@ def test_bad_prints_are_judged_by_the_days_median(spark):
     assert marked.count() == 7
     spikes = marked.where("spike").collect()
     assert [(r["symbol"], r["bid"], r["day_median"]) for r in spikes] == [("A", 100.0, 12.0)]
+
+
+def test_blocks_do_not_matter_when_searching_for_pairs(spark):
+    rows = [(f"S{i:02d}", d, d - 1, float((i % 5 + 1) * (d * 7 % 13) + (d * i * 11 % 17))) for i in range(14) for d in range(40) if (i + d) % 9]
+    rows += [("flat", d, d - 1, 0.25) for d in range(40)]
+    returns = spark.createDataFrame(rows, "symbol string, day_no int, before int, ret double")
+    classes = spark.createDataFrame([("x", s) for s in sorted({r[0] for r in rows})], "asset_class string, symbol string")
+
+    def found(block: int) -> list[tuple]:
+        return sorted((r["symbol"], r["position"], r["partner"], r["days"], round(r["correlation"], 9))
+                      for r in discover_pairs(returns, classes, block=block).collect())
+
+    whole = found(100)
+    assert len(whole) == 14 * 5 and found(4) == whole and found(1) == whole
