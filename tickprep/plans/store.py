@@ -6,6 +6,8 @@ Jobs that write take their output folder from the session's working folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from tickprep.session import run_dir
 from tickprep.sources import daily_files, export, store
 from tickprep.sources.ingest import QUARANTINE, ingest_ticks as ingest
 from tickprep.sources.store import read_store, store_rows, write_store
+from tickprep.sources.threshold_book import ThresholdBook
+from tickprep.sources.tick_store import TickStore
 
 SCAN_FIRST_DAY = "2024-01-08"
 SCAN_LAST_DAY = "2024-01-14"
@@ -125,3 +129,17 @@ def export_report(spark: SparkSession, out: str, pair_ids: DataFrame) -> DataFra
             .select(F.col("pair_id").cast("long").alias("pair_id"), "output",
                     F.coalesce("data_rows", F.lit(0)).cast("long").alias("data_rows"),
                     F.coalesce("width", F.lit(len(export.DATA_COLUMNS))).cast("int").alias("data_columns")))
+
+
+def nightly_thresholds(spark: SparkSession, data_dir: str, nights: int = 28) -> DataFrame:
+    """Every symbol's spike threshold on each night that brought quotes of it.
+
+    Fills a new store and its thresholds from the feed in order of arrival, ``nights`` at a time.
+    """
+    raw, out = load(spark, data_dir, "ticks"), run_dir(spark, "thresholds")
+    book = ThresholdBook(TickStore(spark, f"{out}/store"), f"{out}/book")
+    first, last = raw.agg(F.min(F.to_date("ingested_at")), F.max(F.to_date("ingested_at"))).first()
+    while first is not None and first <= last:
+        first += dt.timedelta(days=nights)
+        book.run(raw, str(first - dt.timedelta(days=1)))
+    return book.nights()
