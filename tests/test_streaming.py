@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
-from tests.builders import EPOCH, ms, tick, ticks_df
+from tests.builders import EPOCH, ms, pairs_df, tick, ticks_df
 from tickprep.operators import clean as C
 from tickprep.plans import streams
 from tickprep.sources.tables import read_table
@@ -165,3 +166,24 @@ def test_session_table_follows_bars_across_gaps(spark, tmp_dir):
     # C's next bar opens the days between, so the 29th loses its rows.
     _, displaced = deliver(("C", "2024-02-02 17:00"))
     assert displaced == []
+
+
+def tables_in_parts(spark, folder: str) -> str:
+    """Input tables whose feed is a folder of several files: two minutes of both legs of a pair, and a
+    later quote that closes them."""
+    rows = [tick(s, ms(f"2024-01-02 17:0{m}"), 10.0, 10.5, 2 * m + i) for m in (0, 1) for i, s in enumerate("AB")]
+    rows.append(tick("C", ms("2024-01-02 18:00"), 10.0, 10.5, 4))
+    ticks_df(spark, rows).repartition(3).write.parquet(f"{folder}/ticks.parquet")
+    pairs_df(spark, [(1, "A", "B")]).write.parquet(f"{folder}/pairs.parquet")
+    return folder
+
+
+def test_streams_store_and_deduplicate_a_feed_in_parts(spark, tmp_dir):
+    data = tables_in_parts(spark, f"{tmp_dir}/data")
+    assert sorted(r["seq"] for r in streams.stream_ingest_ticks(spark, data).collect()) == [0, 1, 2, 3, 4]
+    assert sorted(r["seq"] for r in streams.stream_dedup_ticks(spark, data).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_deduplication_of_a_feed_without_files_is_empty(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/landing")
+    assert streams.dedup_stream(spark, f"{tmp_dir}/landing", f"{tmp_dir}/out").count() == 0

@@ -22,6 +22,14 @@ from tickprep.streaming.ingest import start_store_ingest
 FEED_FILE = "ticks.parquet"
 
 
+def feed_path(data_dir: str) -> str:
+    """The feed table among the input tables of ``data_dir``, be it one file or a folder of files.
+
+    Streams take a single file only by a pattern, which the braces make of its name.
+    """
+    return f"{data_dir.rstrip('/')}/{{ticks.parquet}}"
+
+
 def ingest_stream(spark: SparkSession, folder: str, out: str, file_glob: str = "*.parquet",
                   only_new: bool = False) -> DataFrame:
     """Load the feed files of ``folder`` into the store ``out/store``; returns the store."""
@@ -48,11 +56,11 @@ def minute_bar_stream(spark: SparkSession, folder: str, out: str, file_glob: str
 
 
 def stream_ingest_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest_stream(spark, data_dir, run_dir(spark, "stream-ingest"), FEED_FILE)
+    return ingest_stream(spark, feed_path(data_dir), run_dir(spark, "stream-ingest"), "*")
 
 
 def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup_stream(spark, data_dir, run_dir(spark, "stream-dedup"), FEED_FILE)
+    return dedup_stream(spark, feed_path(data_dir), run_dir(spark, "stream-dedup"), "*")
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ def _write_batch(table: str):
 
 def start_dedup(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                 interval: str = "1 minute") -> StreamingQuery:
+    feed.sparkSession.createDataFrame([], UPDATES).write.mode("ignore").partitionBy("batch_id").parquet(table)
     writer = (feed.writeStream.foreachBatch(_write_batch(table))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
