@@ -187,3 +187,13 @@ def test_streams_store_and_deduplicate_a_feed_in_parts(spark, tmp_dir):
 def test_deduplication_of_a_feed_without_files_is_empty(spark, tmp_dir):
     os.makedirs(f"{tmp_dir}/landing")
     assert streams.dedup_stream(spark, f"{tmp_dir}/landing", f"{tmp_dir}/out").count() == 0
+
+
+def test_minute_bars_of_a_feed_in_parts(spark, tmp_dir):
+    bars = streams.stream_minute_bars(spark, tables_in_parts(spark, f"{tmp_dir}/data")).collect()
+    assert sorted((r["symbol"], r["datetime_utc"].minute) for r in bars) == [("A", 0), ("A", 1), ("B", 0), ("B", 1), ("C", 0)]
+
+
+def test_minute_bars_of_a_feed_without_files_are_none(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/landing")
+    assert streams.minute_bar_stream(spark, f"{tmp_dir}/landing", f"{tmp_dir}/out").count() == 0

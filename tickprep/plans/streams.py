@@ -64,7 +64,7 @@ def stream_dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return minute_bar_stream(spark, data_dir, run_dir(spark, "stream-bars"), FEED_FILE)
+    return minute_bar_stream(spark, feed_path(data_dir), run_dir(spark, "stream-bars"), "*")
 
 
 def session_table_stream(spark: SparkSession, folder: str, pairs: DataFrame, out: str,

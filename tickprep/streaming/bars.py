@@ -103,7 +103,7 @@ class MinuteBars:
     def open(self) -> DataFrame:
         """Bars of the minutes still open, as they stand."""
         batches = self.spark.read.schema(f"{CLOCK}, batch long").parquet(f"{self.out}/state/clock")
-        return minute_bars(self._state("quotes", OPEN_QUOTES, batches.agg(F.max("batch")).first()[0]))
+        return minute_bars(self._state("quotes", OPEN_QUOTES, batches.agg(F.coalesce(F.max("batch"), F.lit(START))).first()[0]))
 
     def late_counts(self) -> DataFrame:
         """Late quotes set aside, per symbol and day."""
