@@ -197,3 +197,8 @@ def test_minute_bars_of_a_feed_in_parts(spark, tmp_dir):
 def test_minute_bars_of_a_feed_without_files_are_none(spark, tmp_dir):
     os.makedirs(f"{tmp_dir}/landing")
     assert streams.minute_bar_stream(spark, f"{tmp_dir}/landing", f"{tmp_dir}/out").count() == 0
+
+
+def test_session_table_of_a_feed_in_parts(spark, tmp_dir):
+    table = streams.stream_session_table(spark, tables_in_parts(spark, f"{tmp_dir}/data")).collect()
+    assert sorted(r["datetime_utc"].minute for r in table) == list(range(7))  # two bars and five filled minutes

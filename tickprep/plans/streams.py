@@ -18,9 +18,6 @@ from tickprep.streaming.bars import MinuteBars
 from tickprep.streaming.feed import read_feed_stream, run_available
 from tickprep.streaming.ingest import start_store_ingest
 
-# The feed table inside a folder of input tables.
-FEED_FILE = "ticks.parquet"
-
 
 def feed_path(data_dir: str) -> str:
     """The feed table among the input tables of ``data_dir``, be it one file or a folder of files.
@@ -77,5 +74,5 @@ def session_table_stream(spark: SparkSession, folder: str, pairs: DataFrame, out
 
 
 def stream_session_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return session_table_stream(spark, data_dir, load(spark, data_dir, "pairs"),
-                                run_dir(spark, "stream-session"), FEED_FILE)
+    return session_table_stream(spark, feed_path(data_dir), load(spark, data_dir, "pairs"),
+                                run_dir(spark, "stream-session"), "*")
