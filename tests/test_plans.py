@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import re
 
+from tests.builders import bar_ticks, pairs_df, ticks_df
+from tickprep.operators.prep import PairPrep
 from tickprep.plans import cleaning, pair_tables
 
 
@@ -41,3 +43,11 @@ def test_bars_run_without_python_or_sort_aggregates(spark, sf0001):
     plan = final_plan(bars.ohlc_bars(spark, sf0001))
     assert "SortAggregate" not in plan and "Python" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
+
+
+def test_pair_tables_are_shuffled_by_pair_alone(spark):
+    rows = bar_ticks("A", ["2024-01-02 16:31"]) + bar_ticks("B", ["2024-01-02 16:32"], 10)
+    prep = PairPrep(ticks_df(spark, rows), pairs_df(spark, [(1, "A", "B")]))
+    for table in (prep.strict, prep.session):
+        keys = re.findall(r"hashpartitioning\((pair_id[^)]*)\)", final_plan(table.repartition("pair_id")))
+        assert keys and not any(k in key for key in keys for k in ("slot", "bar_ms", "leg"))

@@ -8,7 +8,7 @@ header line followed by its rows in time order.  A pair's table is bounded by it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickprep.schema import PAIR_BAR_COLUMNS
@@ -24,22 +24,26 @@ def _csv_line(cols: list[str]) -> F.Column:
     return F.concat_ws(",", *fields)
 
 
+def _write_lines(lines: DataFrame, path: str) -> None:
+    (lines.select("pair_id", "value").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("pair_id").text(path))
+
+
 def write_pair_csv(table: DataFrame, pair_ids: DataFrame, path: str) -> None:
     """One CSV per pair under ``path/pair_id=<id>/``, header first, rows in time order.
 
-    Every listed pair gets a header line, so an empty table still writes a header.
+    Every listed pair first gets a file of the header alone, so an empty table still writes a
+    header; the pairs with rows are then written whole.  Tables that are partitioned by pair
+    already are not shuffled again.
     """
-    header = pair_ids.select("pair_id", F.lit(0).alias("kind"),
-                             F.lit(None).cast("timestamp").alias("datetime_utc"),
-                             F.lit(",".join(DATA_COLUMNS)).alias("value"))
-    body = table.select("pair_id", F.lit(1).alias("kind"), "datetime_utc",
-                        _csv_line(DATA_COLUMNS).alias("value"))
-    lines = (header.unionByName(body)
-             .repartition("pair_id")
-             .sortWithinPartitions("pair_id", "kind", "datetime_utc"))
-    (lines.select("pair_id", "value").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pair_id").text(path))
+    header = F.lit(",".join(DATA_COLUMNS))
+    _write_lines(pair_ids.distinct().withColumn("value", header), path)
+    first = F.row_number().over(Window.partitionBy("pair_id").orderBy("datetime_utc")) == 1
+    lines = (table.repartition("pair_id")
+             .withColumn("value", F.concat_ws("\n", F.when(first, header), _csv_line(DATA_COLUMNS)))
+             .sortWithinPartitions("pair_id", "datetime_utc"))
+    _write_lines(lines, path)
 
 
 def write_pair_parquet(table: DataFrame, path: str) -> None:
