@@ -137,7 +137,7 @@ def nightly_thresholds(spark: SparkSession, data_dir: str, nights: int = 28) ->
     Fills a new store and its thresholds from the feed in order of arrival, ``nights`` at a time.
     """
     raw, out = load(spark, data_dir, "ticks"), run_dir(spark, "thresholds")
-    book = ThresholdBook(TickStore(spark, f"{out}/store"), f"{out}/book")
+    book = ThresholdBook(TickStore(spark, f"{out}/store", by_symbol=True), f"{out}/book")
     first, last = raw.agg(F.min(F.to_date("ingested_at")), F.max(F.to_date("ingested_at"))).first()
     while first is not None and first <= last:
         first += dt.timedelta(days=nights)

@@ -1,16 +1,16 @@
 """A tick store that batch loads, corrections and live streams share.
 
-Every load writes its rows into a folder of its own, a version, partitioned by symbol and day,
-and lists the symbol-days it holds.  It becomes visible when a file with one row names the
+Every load writes its rows into a folder of its own, a version, partitioned by day and sorted by
+symbol, and lists the symbol-days it holds.  It becomes visible when a file with one row names the
 version: until then readers see the store as it was, afterwards all of the load.  A version
 either adds to its symbol-days or replaces them; replaced rows stay on disk but are left out
 when the store is read.
 
 ::
 
-    <path>/ticks/version=<v>/symbol=<s>/day=<d>/   rows
-    <path>/days/version=<v>/                       symbol-days of the version
-    <path>/versions/version=<v>/                   one row, written last
+    <path>/ticks/version=<v>/day=<d>/   rows
+    <path>/days/version=<v>/            symbol-days of the version
+    <path>/versions/version=<v>/        one row, written last
 """
 
 from __future__ import annotations
@@ -36,10 +36,14 @@ class TickStore:
 
     Several readers may work at any time.  Loads may run side by side, but two that touch the
     same symbol-day must follow each other.
+
+    With ``by_symbol`` rows lie in ``symbol=<s>/day=<d>`` folders, so that readers can pick single
+    symbol-days; each of them costs a file per load.  All users of a store must agree on this.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, by_symbol: bool = False):
         self.spark, self.path = spark, path.rstrip("/")
+        self.folders = ("symbol", "day") if by_symbol else ("day",)
         for name, schema in (("ticks", TICKS), ("days", DAYS), ("versions", VERSIONS)):
             spark.createDataFrame([], schema).write.mode("ignore").partitionBy("version").parquet(f"{self.path}/{name}")
 
@@ -90,7 +94,8 @@ class TickStore:
         if label is not None and self.has(label):
             return
         version = uuid.uuid4().hex
-        self._write(rows.select(*STORE_COLUMNS).hint("rebalance", *DAY), "ticks", version, ("symbol", "day"))
+        placed = rows.select(*STORE_COLUMNS).hint("rebalance", *self.folders).sortWithinPartitions(*dict.fromkeys((*self.folders, "symbol")))
+        self._write(placed, "ticks", version, self.folders)
         if days is None:
             written = self._table("ticks", TICKS).where(F.col("version") == version)
             # Never older than what it holds, should clocks differ.
