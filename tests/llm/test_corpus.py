@@ -7,6 +7,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
@@ -163,6 +164,17 @@ def test_toxicity_on_held_out_texts(spark, documents, empty):
     assert toxicity.drop_toxic(empty, none).count() == 0
 
 
+def test_learning_toxicity_holds_distinct_sequences_not_all_letters():
+    words = [f"{i:017b}" for i in range(1 << 17)]
+    counts = np.ones(len(words))
+    tracemalloc.start()
+    model = toxicity.LetterModel.fit(words, counts, counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert 0 < len(model.keys) < 2000
+    assert peak < 8 * 8 * sum(len(word) + 1 for word in words)
+
+
 def test_toxicity_reads_whole_runs_without_spaces(spark):
     # Made-up insults, one in a script without spaces.
     rng, signs = random.Random(1), [chr(0x4E00 + i) for i in range(60)]

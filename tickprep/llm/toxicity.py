@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,28 @@ def _grams(letters: np.ndarray) -> Iterator[np.ndarray]:
         yield h
 
 
+def _gram_counts(words: list[str], toxic: np.ndarray, ordinary: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The hashes of all distinct sequences of ``k`` letters, those of the sequences without their
+    last letter, and the counts in both classes.
+
+    Words are counted a part at a time, so memory is taken by distinct sequences, not by all letters.
+    """
+    parts = []
+    for start in range(0, len(words), WORDS_AT_ONCE):
+        part = slice(start, start + WORDS_AT_ONCE)
+        letters, word, place = _letters(words[part])
+        before = h = np.zeros(len(letters), np.uint64)
+        for longer in islice(_grams(letters), k):
+            before, h = h, longer
+        at = np.flatnonzero((place + 1 >= k) & (place > 0))  # the end before the first word follows nothing
+        known, first, which = np.unique(h[at], return_index=True, return_inverse=True)
+        counts = [np.bincount(which, c[part][word[at]], len(known)) for c in (toxic, ordinary)]
+        parts.append((known, before[at[first] - 1], *counts))
+    grams, before, *counts = map(np.concatenate, zip(*parts, strict=True))
+    known, first, which = np.unique(grams, return_index=True, return_inverse=True)
+    return known, before[first], [np.bincount(which, c, len(known)) for c in counts]
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """As ``split_words``, with signs between letters as words of their own."""
     return split_words(pc.replace_substring_regex(texts.fill_null(""), r"([^\pL\pM\pN\s'*]+)", r" \1 "))
@@ -90,20 +113,12 @@ class LetterModel:
         """Learn from continuation counts per word and class."""
         if not len(words) or not toxic.sum() or not ordinary.sum():
             return cls(np.zeros(0, np.uint64), np.zeros(3, np.int64), np.zeros(0, np.float32), np.zeros(0, np.float32))
-        letters, word, place = _letters(words)
-        counts = [c[word] for c in (toxic, ordinary)]
-        for c in counts:
-            c[0] = 0  # the end before the first word follows nothing
-        keys, ratios, unseen, before = [], [], [], None
-        for k, h in enumerate(_grams(letters), 1):
-            at = np.flatnonzero((place + 1 >= k) & ((place > 0) | (k == 1)))
-            known, which = np.unique(h[at], return_inverse=True)
-            context = np.zeros(len(known), np.int64)
-            if k > 1:
-                # The end before a word is the end of the word before, so it is looked up as a single letter.
-                context[which] = np.searchsorted(keys[-1], before[at - 1])
+        keys, ratios, unseen = [], [], []
+        for k in range(1, ORDER + 1):
+            known, before, own = _gram_counts(words, toxic, ordinary, k)
+            # The end before a word is the end of the word before, so it is looked up as a single letter.
+            context = np.searchsorted(keys[-1], before) if k > 1 else np.zeros(len(known), np.int64)
             contexts = len(keys[-1]) if k > 1 else 1
-            own = [np.bincount(which, c[at], len(known)) for c in counts]
             totals = [np.bincount(context, c, contexts) for c in own]
             shared = (own[0] + own[1] + 0.5) / (totals[0] + totals[1] + 0.5 * np.bincount(context, minlength=contexts))[context]
             log_p, log_back = [], []
@@ -116,7 +131,6 @@ class LetterModel:
                 unseen.append((log_back[0] - log_back[1]).astype(np.float32))
             ratios.append((log_p[0] - log_p[1]).astype(np.float32))
             keys.append(known)
-            before = h
         unseen.append(np.zeros(len(keys[-1]), np.float32))
         keys = np.concatenate(keys)
         order = np.argsort(keys)
