@@ -6,9 +6,11 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from tickprep.operators.bars import ohlc_bars
+from tickprep.operators.clean import clean_ticks
 from tickprep.operators.fill import session_rows_with_datetime
 from tickprep.operators.prep import PairPrep
-from tickprep.plans.pipeline import DONE, run_preparation
+from tickprep.plans.pipeline import DONE, _kept, run_preparation
 from tickprep.schema import STORED_DAYS
 from tickprep.sources.tables import read_table
 
@@ -38,6 +40,22 @@ def test_run_matches_session_table_and_resumes(spark, sf0001, tmp_dir):
     assert files(out) == before
 
 
+def test_bars_need_no_shuffle_after_cleaning_by_bar(spark, sf0001):
+    raw = read_table(spark, sf0001, "ticks")
+    plain, by_bar = (ohlc_bars(clean_ticks(raw, with_seq=False, bar_width=w)) for w in (None, "1min"))
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(symbol#") for df in (plain, by_bar)]
+    assert shuffles[1] < shuffles[0]
+    assert sorted(map(tuple, by_bar.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_exports_reuse_tables_that_are_partitioned_by_pair(spark):
+    rows = _kept(spark.range(500).select((F.col("id") % 7).alias("pair_id"), "id"))
+    rows.count()
+    plan = rows.repartition("pair_id").sortWithinPartitions("id")._jdf.queryExecution().executedPlan().toString()
+    rows.unpersist()
+    assert "InMemoryRelation" in plan and "Exchange" not in plan.split("InMemoryRelation")[0]
+
+
 def test_stored_days_load_as_written(spark, sf0001, tmp_dir):
     raw = read_table(spark, sf0001, "ticks")
     pairs = read_table(spark, sf0001, "pairs")

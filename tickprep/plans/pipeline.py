@@ -16,6 +16,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,12 +54,10 @@ def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
-def _persisted(df: DataFrame, path: str, ids: DataFrame, ids_bound: int) -> DataFrame:
-    """Write ``df`` partitioned by pair (replacing only the pairs written) and read back
-    the rows of the pairs in ``ids``; pairs of earlier runs stay untouched."""
-    _write_by_pair(df, path)
-    back = df.sparkSession.read.schema(df.schema).parquet(path)
-    return back.join(bounded_broadcast(ids, ids_bound), "pair_id", "left_semi")
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept on the executors' disks, partitioned by pair, so that no later
+    step per pair shuffles it again."""
+    return df.repartition("pair_id").persist(StorageLevel.DISK_ONLY)
 
 
 def _write_by_pair(df: DataFrame, path: str) -> None:
@@ -94,7 +93,7 @@ def run_preparation(raw: DataFrame, pairs: DataFrame, stored_days: DataFrame, ou
 
     # 3-4. Load as stored, clean once and persist the bars.
     loaded = as_stored(raw.join(leg_symbols, "symbol", "left_semi"), stored_days, stored_days.count())
-    bars = ohlc_bars(clean_ticks(loaded, info, with_seq=False), "1min")
+    bars = ohlc_bars(clean_ticks(loaded, info, with_seq=False, bar_width="1min"), "1min")
     bars_path = run_dir(spark, "prepare-bars")
     bars.write.parquet(bars_path)
     bars = spark.read.parquet(bars_path)
@@ -102,10 +101,10 @@ def run_preparation(raw: DataFrame, pairs: DataFrame, stored_days: DataFrame, ou
     # 5. Build, export and report on each pair.
     prep = PairPrep(loaded, todo, info=info, bars=bars)
     ids = prep.pair_ids()
-    # Both tables are written once; every export and report reads them back.
-    strict_flags = prep.strict.withColumn("leg0_real", F.lit(True)).withColumn("leg1_real", F.lit(True))
-    strict = _persisted(strict_flags, f"{out}/_work/strict", ids, prep.pair_count)
-    session = _persisted(with_fill_flags(prep.session), f"{out}/_work/session", ids, prep.pair_count)
+    real = ["leg0_real", "leg1_real"]
+    bars_of_legs = [c for c in PAIR_BAR_COLUMNS if c != "datetime_utc"]
+    strict = _kept(prep.strict.select("bar_ms", *bars_of_legs, *[F.lit(True).alias(c) for c in real]))
+    session = _kept(with_fill_flags(prep.session).select("slot_ms", *bars_of_legs, *real))
     export.write_pair_csv(pair_bars_with_datetime(strict), ids, f"{out}/strict_csv")
     session_rows = session_rows_with_datetime(session)
     export.write_pair_csv(session_rows, ids, f"{out}/session_csv")
@@ -116,6 +115,8 @@ def run_preparation(raw: DataFrame, pairs: DataFrame, stored_days: DataFrame, ou
     _write_by_pair(R.fidelity(todo, tables), f"{out}/reports/fidelity")
     _write_by_pair(R.correlations(ids, tables), f"{out}/reports/correlation")
     _write_by_pair(R.reconcile(ids, strict_keys, session_keys), f"{out}/reports/reconciliation")
+    strict.unpersist()
+    session.unpersist()
 
     # 6. Record the finished pairs.
     ids.select("pair_id", F.current_timestamp().alias("finished_at")).write.mode("append") \
