@@ -175,6 +175,16 @@ def test_learning_toxicity_holds_distinct_sequences_not_all_letters():
     assert peak < 8 * 8 * sum(len(word) + 1 for word in words)
 
 
+def test_toxicity_is_learnt_in_a_task_from_batches_of_bounded_size(spark, monkeypatch):
+    # Made-up texts; workers import the class anew, so only the driver sees the patch.
+    monkeypatch.setattr(toxicity.LetterModel, "fit", lambda *_: 1 / 0)
+    docs = spark.createDataFrame([(i, f"{'vile' if i % 2 else 'kind'} words {i}", i % 2) for i in range(80)], "doc_id long, text string, toxic int")
+    assert len(toxicity.learn_toxicity(docs, docs.select("doc_id", "toxic")).keys)
+    sizes = spark.range(2000).select(F.repeat(F.lit("long "), F.lit(4000)).alias("text")).coalesce(1).mapInArrow(
+        lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches), "size long")
+    assert max(r.size for r in sizes.collect()) < 10_000_000
+
+
 def test_toxicity_reads_whole_runs_without_spaces(spark):
     # Made-up insults, one in a script without spaces.
     rng, signs = random.Random(1), [chr(0x4E00 + i) for i in range(60)]

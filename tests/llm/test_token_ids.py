@@ -8,7 +8,7 @@ import random
 import pyarrow as pa
 import pytest
 
-from tickprep.llm.packing import encode
+from tickprep.llm.packing import SLICE, encode
 from tickprep.llm.vocabulary import load_tokenizer
 
 PARTS = ["ALİ", "İ", "J̌", "H̱", "W̊", "É", "É", "Ẹ́", "ß", "ẞ", "Σ", "ΟΔΟΣ", "word", "WORD", "it's", "'S", "'ll", "12", "3", "½", ".", ",", ";", "!?",
@@ -43,3 +43,10 @@ def test_random_characters(tokenizer):
 
     texts = ["".join(character() for _ in range(rng.randint(1, 40))) for _ in range(4000)]
     assert encoded(texts, tokenizer) == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_encoding_holds_distinct_runs_not_all_runs(tokenizer):
+    texts, words = pa.array(["one two " * 100] * (8 * SLICE)), 200 * 8 * SLICE
+    before = pa.total_allocated_bytes()
+    held = max(pa.total_allocated_bytes() - before for _ in encode(texts, tokenizer))
+    assert held < words  # a four-byte code per run would take more

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tickprep.llm.components import components
 from tickprep.llm.tables import roughly_in, written
 from tickprep.llm.words import mixed, shingle_sets
+from tickprep.session import bound_arrow_batches
 
 HASHES = 240
 MISSED = 1e-4  # most that a pair right at the threshold may fail to share any band
@@ -171,6 +172,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     doc_id are judged alike.  An empty table gives an empty result.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    bound_arrow_batches(documents.sparkSession)
     signed = written(docs.mapInArrow(
         _signatures(size, band_rows(percent / 100)), "doc_id long, n_shingles long, set_key binary, bands array<long>, lanes array<long>, parity array<long>"),
         "signatures")

@@ -17,11 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickprep.llm.vocabulary import load_tokenizer
+from tickprep.session import bound_arrow_batches
 
 END_ID = 1  # closes every document
 GROUP_BYTES = 8_000_000  # text of the documents packed together, about
-ENCODED_AT_ONCE = 5000
-SLICE = 1000  # documents whose ids are put together at once
+GATHERED_BYTES = 24_000_000  # of documents encoded together
+ENCODED_AT_ONCE = 500
+SLICE = 1000  # documents that are split, or whose ids are put together, at once
 
 _TOKENS = "doc_id long, doc_tokens long, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -31,20 +33,28 @@ def _joined(ends: np.ndarray, items: np.ndarray, item_ends: np.ndarray, ids: np.
     """Token ends and ids of rows that list ``items``, whose own ids lie between ``item_ends``."""
     lengths = np.diff(item_ends)[items]
     stops = np.append(0, np.cumsum(lengths))
-    place = np.arange(stops[-1]) + np.repeat(item_ends[:-1][items] - stops[:-1], lengths)
+    place = np.repeat(item_ends[:-1][items] - stops[:-1], lengths)
+    place += np.arange(stops[-1])
     return stops[ends], ids[place]
 
 
-def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+def _release() -> None:
+    """Give back memory that Arrow keeps after a step is done with it."""
+    pa.default_memory_pool().release_unused()
+
+
+def _split(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Per text the end of its runs of non-white characters, their codes, and the coded runs."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
     lists = pc.ascii_split_whitespace(texts)
     coded = lists.flatten().dictionary_encode()
     ends = lists.offsets.to_numpy().astype(np.int64)
     return ends - ends[0], coded.indices.to_numpy(), coded.dictionary
 
 
-def encode_runs(runs: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Ends and token ids of distinct runs.
+def encode_runs(runs: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct runs as ends and codes of their parts, then ends and token ids of the parts.
 
     Closing punctuation after a Latin letter or digit is a token of its own for the tokenizer
     too, so it is parted first: the words left are fewer, and each is encoded once.  Other runs
@@ -54,37 +64,66 @@ def encode_runs(runs: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     plain = pc.and_not(pc.string_is_ascii(runs), pc.match_substring(runs, "<|"))
     lowered = pc.if_else(plain, pc.ascii_lower(runs), runs)
     parted = pc.replace_substring_regex(lowered, r"([A-Za-z0-9À-ÖØ-öø-ÿ])([.,;:!?]+)$", r"\1 \2")
+    _release()
     ends, parts, known = _split(parted)
+    del plain, lowered, parted
+    _release()
     ids, lengths = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
     for at in range(0, len(known), ENCODED_AT_ONCE):
         encoded = [e.ids for e in tokenizer.encode_batch_fast(known.slice(at, ENCODED_AT_ONCE).to_pylist(), add_special_tokens=False)]
         lengths.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
         ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32, lengths[-1].sum()))
-    return _joined(ends, parts, np.cumsum(np.concatenate(lengths)), np.concatenate(ids))
+    return ends, parts, np.cumsum(np.concatenate(lengths)), np.concatenate(ids)
 
 
-def encode(texts: pa.Array, tokenizer) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def encode(texts: pa.Array | pa.ChunkedArray, tokenizer) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Token ids of all texts, for tokenizers that ignore case and drop white space.
 
     Tokens then never span white space, so each distinct run of other characters is encoded
-    once.  Yields, for slices of the texts, where the slice starts, ends and ids.
+    once.  Texts are split a slice at a time, first for their distinct runs and again for their
+    ids, so memory is taken by distinct runs only.  Yields, for slices of the texts, where the
+    slice starts, ends and ids.
     """
-    ends, runs, known = _split(texts)
-    run_ends, ids = encode_runs(known, tokenizer)
-    for at in range(0, len(texts), SLICE):
-        own = ends[at : at + SLICE + 1]
-        yield at, *_joined(own - own[0], runs[own[0] : own[-1]], run_ends, ids)
+    starts = range(0, len(texts), SLICE)
+    if not starts:
+        return
+    known = []
+    for at in starts:
+        known.append(_split(texts.slice(at, SLICE))[2])
+        _release()
+    coded = pa.chunked_array([pa.DictionaryArray.from_arrays(pa.array(np.arange(len(k), dtype=np.int32)), k)
+                              for k in known]).unify_dictionaries()
+    run_ends, run_parts, part_ends, ids = encode_runs(coded.chunk(0).dictionary, tokenizer)
+    _release()
+    for at, part in zip(starts, coded.chunks, strict=True):
+        ends, runs, _ = _split(texts.slice(at, SLICE))
+        ends, parts = _joined(ends, part.indices.to_numpy()[runs], run_ends, run_parts)
+        yield at, *_joined(ends, parts, part_ends, ids)
+        _release()
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches put together, since runs that many documents share are encoded once for all of them."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= GATHERED_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _tokenised(tokenizer_path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path)
         end = np.array([END_ID], "<u4").tobytes()
-        for batch in batches:
-            for at, ends, ids in encode(batch["text"].fill_null(""), tokenizer):
+        for docs in _gathered(batches):
+            for at, ends, ids in encode(docs["text"].fill_null(""), tokenizer):
                 raw = ids.astype("<u4").tobytes()
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"].slice(at, SLICE), pa.array(np.diff(ends) + 1),
+                    docs["doc_id"].slice(at, SLICE).combine_chunks(), pa.array(np.diff(ends) + 1),
                     pa.array([raw[4 * a : 4 * b] + end for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
                 ], ["doc_id", "doc_tokens", "ids"])
     return run
@@ -145,6 +184,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 20
     case and drops white space.  Empty and NULL texts are the closing id alone; repeated rows are packed one
     by one; an empty table gives an empty result.
     """
+    bound_arrow_batches(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 100)).first()[0] or 0
     groups = max(1, -(-size // GROUP_BYTES))

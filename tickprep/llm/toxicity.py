@@ -22,6 +22,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickprep.llm.tables import written
 from tickprep.llm.words import hash_words, split_words
+from tickprep.session import bound_arrow_batches
 
 ORDER = 8  # letters that the models look at together
 TRAINING_DOCUMENTS = 8000  # labelled documents to learn from, at most
@@ -32,13 +33,14 @@ SLOPE = 2.5
 LONG = 24
 SLICE = 2000  # texts scored at once
 WORDS_AT_ONCE = 50_000
+ROWS_AT_ONCE = 100_000  # of a model on its way to the driver
 
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 _APART = 1e5
 _END = 10  # a line feed, which no word holds, stands before and after every word
 
 
-def _letters(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _letters(words: list[str] | np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The letters of all words, the word that each belongs to, and its place there.
 
     Ends count as letters.  The end before the first word belongs to none (-1).
@@ -65,7 +67,7 @@ def _grams(letters: np.ndarray) -> Iterator[np.ndarray]:
         yield h
 
 
-def _gram_counts(words: list[str], toxic: np.ndarray, ordinary: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+def _gram_counts(words: list[str] | pa.Array, toxic: np.ndarray, ordinary: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The hashes of all distinct sequences of ``k`` letters, those of the sequences without their
     last letter, and the counts in both classes.
 
@@ -74,7 +76,7 @@ def _gram_counts(words: list[str], toxic: np.ndarray, ordinary: np.ndarray, k: i
     parts = []
     for start in range(0, len(words), WORDS_AT_ONCE):
         part = slice(start, start + WORDS_AT_ONCE)
-        letters, word, place = _letters(words[part])
+        letters, word, place = _letters(np.asarray(words[part], object))
         before = h = np.zeros(len(letters), np.uint64)
         for longer in islice(_grams(letters), k):
             before, h = h, longer
@@ -109,10 +111,16 @@ class LetterModel:
     edge: float = 1.0
 
     @classmethod
-    def fit(cls, words: list[str], toxic: np.ndarray, ordinary: np.ndarray) -> LetterModel:
+    def of(cls, keys: np.ndarray, ratio: np.ndarray, unseen: np.ndarray) -> LetterModel:
+        """The model whose ``keys`` are sorted already."""
+        bits = max(1, len(keys).bit_length())
+        return cls(keys, np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64)), ratio, unseen)
+
+    @classmethod
+    def fit(cls, words: list[str] | pa.Array, toxic: np.ndarray, ordinary: np.ndarray) -> LetterModel:
         """Learn from continuation counts per word and class."""
         if not len(words) or not toxic.sum() or not ordinary.sum():
-            return cls(np.zeros(0, np.uint64), np.zeros(3, np.int64), np.zeros(0, np.float32), np.zeros(0, np.float32))
+            return cls.of(np.zeros(0, np.uint64), np.zeros(0, np.float32), np.zeros(0, np.float32))
         keys, ratios, unseen = [], [], []
         for k in range(1, ORDER + 1):
             known, before, own = _gram_counts(words, toxic, ordinary, k)
@@ -134,9 +142,7 @@ class LetterModel:
         unseen.append(np.zeros(len(keys[-1]), np.float32))
         keys = np.concatenate(keys)
         order = np.argsort(keys)
-        bits = max(1, len(keys).bit_length())
-        starts = np.searchsorted(keys[order] >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-        return cls(keys[order], starts, np.concatenate(ratios)[order], np.concatenate(unseen)[order])
+        return cls.of(keys[order], np.concatenate(ratios)[order], np.concatenate(unseen)[order])
 
     def find(self, grams: np.ndarray) -> np.ndarray:
         """Where each hash is in ``keys``, or -1."""
@@ -195,6 +201,7 @@ class LetterModel:
             with np.errstate(divide="ignore", invalid="ignore"):
                 mean = (sums[offsets[1:]] - sums[offsets[:-1]]) / np.diff(offsets)
                 out.append(np.log(np.where(np.diff(offsets) > 0, np.maximum(mean, 1e-9), 0.0)))
+            pa.default_memory_pool().release_unused()  # Arrow else keeps what the split took
         return np.concatenate([np.zeros(0), *out])
 
     def score(self, texts: pa.Array) -> np.ndarray:
@@ -227,22 +234,36 @@ def _continuations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from rows.group_by(["toxic", "before", "word"]).aggregate([]).to_batches()
 
 
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The model of all words and their counts, as rows in the order of its keys."""
+    batches = list(batches)
+    if not batches:
+        return
+    counts = pa.Table.from_batches(batches)
+    model = LetterModel.fit(counts["word"].combine_chunks(), counts["toxic"].to_numpy().astype(float), counts["ordinary"].to_numpy().astype(float))
+    rows = pa.table({"key": model.keys.view(np.int64), "ratio": model.ratio, "unseen": model.unseen})
+    yield from rows.to_batches(max_chunksize=ROWS_AT_ONCE)
+
+
 def learn_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LetterModel:
     """Fit the models on at most ``limit`` labelled documents, picked by a hash of doc_id.
 
-    A part of them isn't learnt from but sets the edge between the classes.  The words of the
-    others reach the driver, so ``limit`` bounds the model.  Labels and documents without a
+    A part of them isn't learnt from but sets the edge between the classes.  One task
+    learns from the words of the others and the driver holds the model, so ``limit`` bounds both.  Labels and documents without a
     doc_id, and NULL labels, are left out.  Without examples of both classes every text gets the
     same low score.
     """
+    bound_arrow_batches(documents.sparkSession)
     picked = labels.where("doc_id is not null and toxic is not null").select(
         F.col("doc_id").alias("_id"), F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("_id"), "_id").limit(limit)
     texts = documents.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("_id"))
     part = F.pmod(F.xxhash64(F.lit("edge"), "_id"), F.lit(CALIBRATION)) == 0
     texts = written(texts.select(F.col("text").cast("string").alias("text"), "toxic", part.alias("edge")), "labelled-texts")
     seen = texts.where("not edge").select("text", "toxic").mapInArrow(_continuations, "toxic int, before long, word string").distinct()
-    counts = seen.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary")).toArrow()
-    model = LetterModel.fit(counts["word"].to_pylist(), counts["toxic"].to_numpy().astype(float), counts["ordinary"].to_numpy().astype(float))
+    counts = seen.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("ordinary"))
+    rows = counts.coalesce(1).mapInArrow(_fitted, "key long, ratio float, unseen float").toArrow()
+    model = LetterModel.of(rows["key"].to_numpy().view(np.uint64), rows["ratio"].to_numpy(), rows["unseen"].to_numpy())
+    del rows
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,6 +272,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, limit: int = TRAININ
 
     found = texts.where("edge").select("text", "toxic").mapInArrow(ratios, "ratio double, toxic int").toArrow()
     model.edge = best_edge(found["ratio"].to_numpy(), found["toxic"].to_numpy() == 1)
+    shared.destroy()
     return model
 
 
