@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from tests.builders import ms, tick, ticks_df
+from tickprep.plans import store as jobs
 from tickprep.sources.threshold_book import ThresholdBook
 from tickprep.sources.tick_store import TickStore
 
@@ -78,3 +80,12 @@ def test_a_run_that_failed_midway_can_be_repeated(spark, tmp_dir, monkeypatch):
     assert book.nights().isEmpty()
     book.run(ticks_df(spark, rows), "2024-01-09")
     assert sorted(map(tuple, book.nights().collect())) == expected(rows)
+
+
+def test_files_do_not_multiply_with_the_symbols(spark, tmp_dir, monkeypatch):
+    start = ms("2024-01-01 12:00")
+    rows = [tick(f"S{i:02}", start + day * DAY, 10.0, 11.0, 2 * i + day) for i in range(40) for day in range(2)]
+    ticks_df(spark, rows).write.parquet(f"{tmp_dir}/feed/ticks.parquet")
+    monkeypatch.setattr(jobs, "run_dir", lambda *_: f"{tmp_dir}/out")
+    assert sorted(map(tuple, jobs.nightly_thresholds(spark, f"{tmp_dir}/feed").collect())) == expected(rows)
+    assert len(list(Path(f"{tmp_dir}/out/store/ticks").glob("version=*/**/part-*.parquet"))) < 10

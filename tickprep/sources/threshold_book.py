@@ -2,8 +2,8 @@
 
 The threshold of a symbol rests on the spreads of its whole history.  Rather than reading that
 history each night, the book keeps how often each spread occurs.  A run takes in the quotes that
-arrived since the last one, reads only the symbol-days they belong to, and works out which spreads
-they add and which they displace.
+arrived since the last one, takes from the store only the symbol-days they belong to, and works out
+which spreads they add and which they displace.
 
 ::
 
@@ -82,15 +82,18 @@ class ThresholdBook:
         # Bounds on the plain column reach the scan.
         arrived = raw.where((F.col("ingested_at") >= F.date_add(F.lit(last).cast("date"), 1).cast("timestamp"))
                             & (F.col("ingested_at") < F.date_add(F.lit(through).cast("date"), 1).cast("timestamp")))
-        self.store.write(store_rows(arrived), label=f"arrived after {last} through {through}")
-        touched = (store_rows(arrived).groupBy("symbol", "day", F.to_date("ingested_at").alias("night"))
+        arrived = store_rows(arrived)
+        touched = (arrived.groupBy("symbol", "day", F.to_date("ingested_at").alias("night"))
                    .agg(F.count("*").alias("rows")).checkpoint())
         count, first_day, last_day = touched.agg(F.count("*"), F.min("day").cast("string"), F.max("day").cast("string")).first()
         if not count:
             return
         days = touched.where(F.col("day") >= F.lit(first_day).cast("date")).select("symbol", "day").distinct()
-        rows = (self.store.read(first_day, last_day).where(F.col("ingested_at") < F.date_add(F.lit(through).cast("date"), 1))
-                .join(bounded_broadcast(days, count), ["symbol", "day"]))
+        # The store as it is before this load, whose rows need not be read back.
+        earlier = (self.store.read(first_day, last_day).where(F.col("ingested_at") < F.date_add(F.lit(through).cast("date"), 1))
+                   .join(bounded_broadcast(days, count), ["symbol", "day"]))
+        self.store.write(arrived, label=f"arrived after {last} through {through}")
+        rows = arrived.unionByName(earlier)
         self._record(spread_changes(rows, last).checkpoint(), touched.select("symbol", "night").distinct(), count)
 
     def _record(self, changes: DataFrame, arrivals: DataFrame, arrivals_bound: int) -> None:
